@@ -1,19 +1,5 @@
 """Jobs: each public function of (spark, tables_dir) builds one result DataFrame.
 
-Some jobs ship a reference SQL statement beside their code (``<job>.sql``), written for DuckDB
-over the same tables registered as views under their names. The tests compare each job with it.
+A job may ship a reference SQL statement beside its code (``<job>.sql``); see
+:mod:`tenderlake.reference`.
 """
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
-def reference_sql_names() -> list[str]:
-    """Names of all jobs that have a reference SQL statement."""
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

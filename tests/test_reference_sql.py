@@ -6,10 +6,11 @@ import importlib
 
 import pytest
 
-from tenderlake.plans import reference_sql, reference_sql_names
+from tenderlake.reference import reference_sql, reference_sql_names
 from conftest import assert_same_rows
 
-PLAN_MODULES = ["tenderlake.plans.notices", "tenderlake.plans.purchases", "tenderlake.plans.risk"]
+PLAN_MODULES = ["tenderlake.plans.notices", "tenderlake.plans.purchases", "tenderlake.plans.risk",
+                "tenderlake.plans.selectors", "tenderlake.streaming.po_totals"]
 
 
 def job(name: str):
@@ -23,11 +24,19 @@ def job(name: str):
     raise LookupError(name)
 
 
+def run(spark, name, tables_dir):
+    if name == "po_totals_stream":
+        import tempfile
+
+        return job(name)(spark, tables_dir, state_dir=tempfile.mkdtemp(prefix="run-"))
+    return job(name)(spark, tables_dir)
+
+
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_matches_reference_sql(spark, sf001, name):
-    assert_same_rows(job(name)(spark, sf001), sf001, reference_sql(name))
+    assert_same_rows(run(spark, name, sf001), sf001, reference_sql(name))
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
-    assert_same_rows(job(name)(spark, odd_dir), odd_dir, reference_sql(name))
+    assert_same_rows(run(spark, name, odd_dir), odd_dir, reference_sql(name))
