@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 
 def package_documents(releases: DataFrame, by: str, ordinal: str, max_releases: int,
-                      meta: dict, release: str = "release", extra: dict | None = None) -> DataFrame:
+                      meta: dict, release: str = "release", extra: dict | None = None,
+                      json_releases: bool = False) -> DataFrame:
     """One row per (``by``, chunk): ``release_count`` and ``document``, the package as JSON.
 
     ``meta`` gives ``uri``, ``publisher``, ``published_date`` and ``extensions``; ``extra`` adds
     further top-level package fields (version, license, publicationPolicy). Releases appear in
-    ``ordinal`` order."""
+    ``ordinal`` order. With ``json_releases`` the release column already holds JSON text, so
+    releases of different shapes can share a package."""
     if max_releases < 1:
         raise ValueError("max_releases must be at least 1")
     chunk = F.floor(F.col(ordinal) / F.lit(max_releases)).cast("long").alias("chunk")
@@ -30,6 +32,11 @@ def package_documents(releases: DataFrame, by: str, ordinal: str, max_releases:
     for key, value in (extra or {}).items():
         fields.append(F.lit(value).alias(key))
     fields.append(F.array(*[F.lit(e) for e in meta.get("extensions", [])]).alias("extensions"))
+    if json_releases:
+        head = F.to_json(F.struct(*fields))
+        body = F.array_join(F.transform("_items", lambda x: x["r"]), ",")
+        document = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"), F.lit(',"releases":['), body, F.lit("]}"))
+        return grouped.withColumn("_head", head).select(by, "chunk", "release_count", document.alias("document"))
     fields.append(F.transform("_items", lambda x: x["r"]).alias("releases"))
     return grouped.select(by, "chunk", "release_count", F.to_json(F.struct(*fields)).alias("document"))
 

@@ -137,6 +137,7 @@ def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     df = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
           .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false")
           .option("ignoreTrailingWhiteSpace", "false").option("enforceSchema", "false")
+          .option("nullValue", "\u0001").option("emptyValue", "")
           .schema(schema).csv(path))
     return df.select(*[F.col(h).alias(name) for h, name in CATALOGUE_HEADERS])
 

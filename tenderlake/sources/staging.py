@@ -28,6 +28,8 @@ def write_flat_csv(df: DataFrame, path: str, by: str) -> None:
 
 def read_flat_csv(spark: SparkSession, path: str, schema: StructType, by: str) -> DataFrame:
     """Read a staged table back under its declared schema, columns in the original order."""
-    read_opts = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
-    df = spark.read.options(**read_opts).option("emptyValue", "").schema(schema).csv(path)
+    read_opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("emptyValue", "nullValue")}
+    # Only an unquoted empty cell is null; a quoted empty cell keeps its empty text.
+    df = (spark.read.options(**read_opts).option("emptyValue", "").option("nullValue", "\u0001")
+          .schema(schema).csv(path))
     return df.select(*[f"`{f.name}`" for f in schema.fields])
