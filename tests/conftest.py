@@ -21,7 +21,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8", "spark.driver.memory": "8g"}
     session = build_session("tenderlake-tests", master="local[8]", conf=conf)
     if not session.conf.get("spark.checkpoint.dir", None):
         scratch = tempfile.mkdtemp(prefix="tenderlake-ckpt-")
