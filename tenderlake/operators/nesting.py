@@ -98,6 +98,10 @@ class _Emitter:
     def __init__(self, types: dict[str, DataType], lists: set[str]):
         self.types = types
         self.lists = lists
+        # Arrays whose members are merged by id are built in a first projection, so the merge,
+        # which reads the array several times, refers to a column instead of repeating its
+        # expression.
+        self.staged: dict[str, Column] = {}
 
     def node_type(self, node: _Node, path: list[str]) -> DataType:
         if node.column is not None:
@@ -143,7 +147,9 @@ class _Emitter:
             slots = [self.struct(node.slots[k], path, element) for k in sorted(node.slots)]
             arr = F.array_compact(F.array(*slots))
             if isinstance(element, StructType) and "id" in element.fieldNames() and len(slots) > 1:
-                arr = merge_same_id(arr, element)
+                name = f"_staged_{len(self.staged)}"
+                self.staged[name] = arr
+                arr = merge_same_id(F.col(name), element)
             return F.when(F.size(arr) > 0, arr)
         assert isinstance(target, StructType)
         return self.struct(node, path, target)
@@ -193,4 +199,6 @@ def unflatten(df: DataFrame, paths: list[str], arrays: set[str], lists: set[str]
     tree = _build_tree(paths, arrays)
     emitter = _Emitter(types, set(lists))
     target = emitter.node_type(tree, [])
-    return df.select(*[F.col(k) for k in keep], emitter.emit(tree, [], target).alias(name))
+    nested = emitter.emit(tree, [], target)
+    staged = df.select("*", *[expr.alias(n) for n, expr in emitter.staged.items()])
+    return staged.select(*[F.col(k) for k in keep], nested.alias(name))

@@ -12,6 +12,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The flat notice table and the outline view are wider than the default limit of 100 fields
+    # for whole-stage code generation.
+    "spark.sql.codegen.maxFields": "1000",
     "spark.ui.enabled": "false",
 }
 
