@@ -182,6 +182,20 @@ def exclude_oversized(projects: DataFrame, sizes: DataFrame, max_rows: int) -> D
     return projects.where(F.col("req_nbr").isNotNull()).join(small, "req_nbr", "left_semi")
 
 
+def exclude_keys(df: DataFrame, key: str, blocked: list[str] | DataFrame | None) -> DataFrame:
+    """Rows whose ``key`` is not blocked; null keys are dropped as well, as ``NOT IN`` does.
+
+    ``blocked`` is a short list of literals (planned as a set lookup) or a table of keys in
+    its first column (an anti join, so the list may be as long as the data)."""
+    kept = df.where(F.col(key).isNotNull())
+    if blocked is None:
+        return kept
+    if isinstance(blocked, DataFrame):
+        keys = blocked.select(F.col(blocked.columns[0]).alias("_blocked")).where(F.col("_blocked").isNotNull())
+        return kept.join(keys, kept[key] == keys["_blocked"], "left_anti")
+    return kept.where(~F.col(key).isin(list(blocked))) if blocked else kept
+
+
 def direct_lines(po_lines: DataFrame, projects: DataFrame) -> DataFrame:
     """PO lines whose document is in no project (null documents are kept)."""
     contract_numbers = projects.where(F.col("alternate_id_1").isNotNull()).select(

@@ -147,3 +147,11 @@ def test_hot_release_is_published_whole(spark, tmp_path):
     assert len(r1["purchaseOrders"]) == 4 and len(r1["transactions"]) == 3 and len(r1["contracts"]) == 2
     assert [t["id"] for t in r1["tender"]["tenderers"]] == ["T1", "T2"]  # q1 wins the tie
     assert list(itertools.chain(*[[a["id"] for a in r1["awards"]]])) == ["30000001-0", "30000001-1"]
+
+
+def test_exclude_keys_drops_blocked_and_null_keys(spark):
+    df = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
+    assert sorted(r.k for r in P.exclude_keys(df, "k", ["b"]).collect()) == ["a"]
+    assert sorted(r.k for r in P.exclude_keys(df, "k", None).collect()) == ["a", "b"]
+    keys = spark.createDataFrame([("a",), (None,)], "x string")
+    assert sorted(r.k for r in P.exclude_keys(df, "k", keys).collect()) == ["b"]
