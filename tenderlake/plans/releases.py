@@ -5,8 +5,11 @@ The outline view multiplies a project's children (contracts x payments x order l
 orders x tenderers); one hot contract makes that product tens of millions of rows per release.
 Here each child is instead reduced to one array per contract number (members unique by id),
 joined to the (requisition, contract number) links and gathered per requisition. The cost
-follows the sum of the children, so no release needs to be left out. Scalars on which the
-project rows of one requisition disagree take their first non-empty value in value order.
+follows the sum of the children, so no release needs to be left out. A requisition with more
+than ``max_members`` members of one kind is published as several releases of the same ocid,
+split by a hash of the member id, so neither a document nor a task grows with the hottest
+contract. Scalars on which the project rows of one requisition disagree take their first
+non-empty value in value order.
 
 Direct purchases (order documents of no project) become releases keyed by document.
 """
@@ -36,27 +39,46 @@ def _first_filled(col: str) -> Column:
     return F.min(F.nullif(F.col(col), F.lit("")))
 
 
-def _unique_by_id(df: DataFrame, key: str, member: Column, name: str) -> DataFrame:
-    """Members gathered per key, unique by their ``id`` and sorted by it."""
-    members = df.select(key, member.alias("_m")).where(F.col("_m.id").isNotNull())
-    one_per_id = members.groupBy(key, F.col("_m.id").alias("_id")).agg(F.min("_m").alias("_m"))
-    return one_per_id.groupBy(key).agg(F.array_sort(F.collect_list("_m")).alias(name))
+# Most members of one kind (purchase orders, transactions, ...) that one release document holds.
+MAX_MEMBERS = 10_000
 
 
-def _via_contract(links: DataFrame, child: DataFrame, child_key: str, member: Column, name: str) -> DataFrame:
-    """Child members reduced to one row per (contract number, member id), then joined to the
-    requisition links and gathered per requisition."""
+def _members_via_contract(links: DataFrame, child: DataFrame, child_key: str, member: Column) -> DataFrame:
+    """(req_nbr, _id, _m): child members reduced to one per (contract number, member id), joined
+    to the requisition links and made unique by id per requisition."""
     per_contract = child.where(F.col(child_key).isNotNull()).select(
         F.col(child_key).alias("_cn"), member.alias("_m")).where(F.col("_m.id").isNotNull())
     per_contract = per_contract.groupBy("_cn", F.col("_m.id").alias("_id")).agg(F.min("_m").alias("_m"))
     joined = links.join(per_contract, "_cn")
-    return _unique_by_id(joined, "req_nbr", F.col("_m"), name)
+    return joined.groupBy("req_nbr", "_id").agg(F.min("_m").alias("_m"))
+
+
+def _members(df: DataFrame, key: str, member: Column) -> DataFrame:
+    members = df.select(F.col(key).alias("req_nbr"), member.alias("_m")).where(F.col("_m.id").isNotNull())
+    return members.groupBy("req_nbr", F.col("_m.id").alias("_id")).agg(F.min("_m").alias("_m"))
+
+
+def _parted(members: DataFrame, name: str, max_members: int) -> DataFrame:
+    """(req_nbr, part, name): members gathered per requisition into arrays sorted by id. A
+    requisition with more than ``max_members`` members is split by a hash of the member id into
+    enough parts that each holds about ``max_members``, so no array and no task grows with the
+    hottest requisition."""
+    counts = members.groupBy("req_nbr").agg(F.count(F.lit(1)).alias("_n"))
+    parts = F.ceil(F.col("_n") / F.lit(max_members))
+    tagged = members.join(counts, "req_nbr").withColumn(
+        "part", F.when(F.col("_n") <= F.lit(max_members), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64("_id"), parts)).cast("long"))
+    return tagged.groupBy("req_nbr", "part").agg(F.array_sort(F.collect_list("_m")).alias(name))
 
 
 def requisition_releases(projects: DataFrame, contracts: DataFrame, po_lines: DataFrame,
                          payments: DataFrame, task_orders: DataFrame, quotes: DataFrame,
-                         lookups: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
-    """One nested release per requisition: ``req_nbr`` and ``release``."""
+                         lookups: DataFrame, as_of: _dt.date | str | None = None,
+                         max_members: int = MAX_MEMBERS) -> DataFrame:
+    """Nested releases of every requisition: ``release_key`` and ``release``. A requisition is
+    one release unless it has more than ``max_members`` members of one kind; then the extra
+    parts are further releases of the same ocid (ids ``<req>-<part>``), which an OCDS record
+    merges back by member id."""
     as_of_col = P.as_of_column(as_of)
     keyed = projects.where(F.col("req_nbr").isNotNull())
     # Contract start per contract number, for the as-of status.
@@ -120,26 +142,32 @@ def requisition_releases(projects: DataFrame, contracts: DataFrame, po_lines: Da
                         F.struct(F.col("estimate_amount").alias("amount"),
                                  F.col("estimate_amount_currency").alias("currency")).alias("estimate"))
     arrays = [
-        _via_contract(links, contract_rows, "purchasing_document", award, "awards"),
-        _via_contract(links, contract_rows, "purchasing_document", contract, "contracts"),
-        _via_contract(links, order_docs, "outline_agreement", order, "purchaseOrders"),
-        _via_contract(links, payments, "contract_number", transaction, "transactions"),
-        _via_contract(links, task_orders, "contract_number", task_order, "taskOrders"),
-        _unique_by_id(P.first_quotes(quotes).withColumnRenamed("requisition_number", "req_nbr"),
-                      "req_nbr", tenderer, "tenderers"),
+        _parted(_members_via_contract(links, contract_rows, "purchasing_document", award), "awards", max_members),
+        _parted(_members_via_contract(links, contract_rows, "purchasing_document", contract), "contracts", max_members),
+        _parted(_members_via_contract(links, order_docs, "outline_agreement", order), "purchaseOrders", max_members),
+        _parted(_members_via_contract(links, payments, "contract_number", transaction), "transactions", max_members),
+        _parted(_members_via_contract(links, task_orders, "contract_number", task_order), "taskOrders", max_members),
+        _parted(_members(P.first_quotes(quotes).where(F.col("requisition_number").isNotNull()),
+                         "requisition_number", tenderer), "tenderers", max_members),
     ]
-    out = header
+    # One release document per (requisition, part); part 0 always exists and carries the header.
+    keys = header.select("req_nbr", F.lit(0).cast("long").alias("part"))
+    for a in arrays:
+        keys = keys.unionByName(a.select("req_nbr", "part"))
+    out = keys.distinct().join(header.withColumn("part", F.lit(0).cast("long")), ["req_nbr", "part"], "left")
     for a in arrays:
-        out = out.join(a, "req_nbr", "left")
+        out = out.join(a, ["req_nbr", "part"], "left")
 
     def nonempty(name: str) -> Column:
         return F.when(F.size(F.col(name)) > 0, F.col(name))
 
     tags = F.array_compact(F.array(F.lit("tender"), F.when(F.size("awards") > 0, F.lit("award")),
                                    F.when(F.size("contracts") > 0, F.lit("contract"))))
+    release_id = F.when(F.col("part") == 0, F.col("req_nbr")).otherwise(
+        F.concat_ws("-", F.col("req_nbr"), F.col("part").cast("string")))
     release = F.struct(
         prefixed(P.PURCHASE_OCID_PREFIX, "req_nbr").alias("ocid"),
-        F.col("req_nbr").alias("id"),
+        release_id.alias("id"),
         F.lit("tender").alias("initiationType"),
         tags.alias("tag"),
         F.col("language").alias("language"),
@@ -161,7 +189,7 @@ def requisition_releases(projects: DataFrame, contracts: DataFrame, po_lines: Da
         nonempty("purchaseOrders").alias("purchaseOrders"),
         nonempty("transactions").alias("transactions"),
         nonempty("taskOrders").alias("taskOrders"))
-    return out.select(F.col("req_nbr").alias("release_key"), release.alias("release"))
+    return out.select(release_id.alias("release_key"), release.alias("release"))
 
 
 def direct_releases(po_lines: DataFrame, projects: DataFrame) -> DataFrame:
@@ -193,13 +221,15 @@ def hash_chunks(releases: DataFrame, key: str, max_releases: int) -> DataFrame:
 
 def purchase_release_packages(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               max_releases: int = 10000, as_of: _dt.date | str | None = None,
-                              published_on: _dt.date | str | None = None) -> DataFrame:
+                              published_on: _dt.date | str | None = None,
+                              max_members: int = MAX_MEMBERS) -> DataFrame:
     """Fold every requisition (and every direct purchase document) into one release, package
     them with publication metadata and write the packages as JSON documents to a folder.
     Returns the written documents."""
     projects, contracts, po_lines, payments, task_orders, quotes, lookups = P.tables(
         spark, tables_dir, "projects", "contracts", "po_lines", "payments", "task_orders", "quotes", "lookups")
-    reqs = requisition_releases(projects, contracts, po_lines, payments, task_orders, quotes, lookups, as_of)
+    reqs = requisition_releases(projects, contracts, po_lines, payments, task_orders, quotes, lookups, as_of,
+                                max_members)
     releases = reqs.select("release_key", F.to_json("release").alias("release_json")).unionByName(
         direct_releases(po_lines, projects))
     chunked = hash_chunks(releases, "release_key", max_releases)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A feature with its geometry's coordinates kept as JSON text, since their depth depends on the
@@ -24,20 +26,39 @@ def read_features(spark: SparkSession, path: str, line_delimited: bool = False)
     return files.select(F.explode(collection["features"]).alias("f")).select("f.*")
 
 
-def layer_rows(features: DataFrame, geo_type: str, code_property: str, name_property: str,
-               parent_property: str | None = None) -> DataFrame:
+PLACEHOLDER = re.compile(r"\{([^{}]+)\}")
+
+
+def code_from_template(properties: Column, template: str) -> Column:
+    """A code built from a template such as ``{DPTO}-{unique_ID}``: literal text kept, each
+    ``{property}`` replaced by that feature property; null when a used property is missing."""
+    parts: list[Column] = []
+    pos = 0
+    for m in PLACEHOLDER.finditer(template):
+        if m.start() > pos:
+            parts.append(F.lit(template[pos:m.start()]))
+        parts.append(properties[m.group(1)])
+        pos = m.end()
+    if pos < len(template):
+        parts.append(F.lit(template[pos:]))
+    return F.concat(*parts) if parts else F.lit(template)
+
+
+def layer_rows(features: DataFrame, geo_type: str, code_template: str, name_property: str,
+               parent_template: str | None = None) -> DataFrame:
     """Geography rows (code, name, parent_code, geo_type, coordinates as a list of polygons)."""
     props = F.col("properties")
     coords = F.col("geometry.coordinates")
     multipolygon = (F.when(F.col("geometry.type") == "Polygon", F.array(F.from_json(coords, POLYGON)))
                     .otherwise(F.from_json(coords, MULTIPOLYGON)))
-    parent = props[parent_property] if parent_property else F.lit(None).cast("string")
-    return features.select(props[code_property].alias("code"), props[name_property].alias("name"),
-                           parent.alias("parent_code"), F.lit(geo_type).alias("geo_type"),
-                           multipolygon.alias("coordinates"))
+    parent = code_from_template(props, parent_template) if parent_template else F.lit(None).cast("string")
+    return features.select(code_from_template(props, code_template).alias("code"),
+                           props[name_property].alias("name"), parent.alias("parent_code"),
+                           F.lit(geo_type).alias("geo_type"), multipolygon.alias("coordinates"))
 
 
-def read_layer(spark: SparkSession, path: str, geo_type: str, code_property: str, name_property: str,
-               parent_property: str | None = None, line_delimited: bool = False) -> DataFrame:
-    return layer_rows(read_features(spark, path, line_delimited), geo_type, code_property, name_property,
-                      parent_property)
+def read_layer(spark: SparkSession, path: str, geo_type: str, code_template: str, name_property: str,
+               parent_template: str | None = None, line_delimited: bool = False) -> DataFrame:
+    """Read one layer; codes and parent codes come from ``{property}`` templates."""
+    return layer_rows(read_features(spark, path, line_delimited), geo_type, code_template, name_property,
+                      parent_template)

@@ -155,3 +155,22 @@ def test_exclude_keys_drops_blocked_and_null_keys(spark):
     assert sorted(r.k for r in P.exclude_keys(df, "k", None).collect()) == ["a", "b"]
     keys = spark.createDataFrame([("a",), (None,)], "x string")
     assert sorted(r.k for r in P.exclude_keys(df, "k", keys).collect()) == ["b"]
+
+
+def test_hot_release_splits_into_bounded_parts(spark, tmp_path):
+    projects, contracts, payments, po_lines, task_orders, quotes = _fanout_tables(spark)
+    path = str(tmp_path)
+    for name, df in [("projects", projects), ("contracts", contracts), ("payments", payments),
+                     ("po_lines", po_lines), ("task_orders", task_orders), ("quotes", quotes),
+                     ("lookups", lookups(spark, []))]:
+        df.write.parquet(f"{path}/{name}.parquet")
+    docs = [json.loads(r.document) for r in
+            R.purchase_release_packages(spark, path, out_dir=tempfile.mkdtemp(prefix="run-"), max_members=2,
+                                        published_on="2024-01-02").collect()]
+    parts = [r for d in docs for r in d["releases"] if r["ocid"] == "ocds-ptecst-r1"]
+    assert "tender" in next(r for r in parts if r["id"] == "r1")
+    orders = sorted(o["id"] for r in parts for o in r.get("purchaseOrders", []))
+    assert orders == ["450", "451", "452", "453"]
+    transactions = sorted(t["id"] for r in parts for t in r.get("transactions", []))
+    assert transactions == ["o02020-01-01", "o12020-01-02", "o22020-01-03"]
+    assert len({r["id"] for r in parts}) == len(parts) > 1
