@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tenderlake.operators.geometry import rings, simplify_column, snap_to_grid
 from tenderlake.session import job_dir
@@ -142,6 +142,22 @@ def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(h).alias(name) for h, name in CATALOGUE_HEADERS])
 
 
+def read_values_csv(spark: SparkSession, path: str, slugs: list[str]) -> DataFrame:
+    """Read a state's wide indicator values from headed CSV: ``geo_code``, ``period`` (text),
+    then one numeric column per indicator, named as its slug with ``-`` made ``_``. Cells are
+    read as text and bound by header name, so column order does not matter; an indicator
+    without a column is null."""
+    raw = spark.read.option("header", "true").option("mode", "FAILFAST").csv(path)
+    present = set(raw.columns)
+
+    def value(slug: str):
+        name = slug_column(slug)
+        col = F.col(f"`{name}`").try_cast(DoubleType()) if name in present else F.lit(None).cast(DoubleType())
+        return col.alias(name)
+
+    return raw.select("geo_code", "period", *[value(s) for s in slugs])
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs of (spark, tables_dir)
 # ---------------------------------------------------------------------------------------------

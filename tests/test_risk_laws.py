@@ -89,3 +89,15 @@ def test_values_long_drops_hidden_and_null(spark, sf001, tmp_path):
     assert slugs <= kept
     assert out.where(F.col("value").isNull()).isEmpty()
     assert {p.name for p in tmp_path.iterdir() if p.name.startswith("period=")}
+
+
+def test_values_csv_reads_back_the_table(spark, sf001, tmp_path):
+    from tenderlake.operators.compare import same_rows
+
+    values = read_table(spark, sf001, "indicator_values")
+    # Columns written in another order than the table's, to show binding by header name.
+    shuffled = values.select("period", *reversed(values.columns[2:]), "geo_code")
+    shuffled.coalesce(1).write.option("header", "true").csv(str(tmp_path / "values"))
+    slugs = [c.replace("_", "-") for c in values.columns[2:]]
+    back = risk.read_values_csv(spark, str(tmp_path / "values"), slugs)
+    assert same_rows(values, back.select(*values.columns))
