@@ -340,7 +340,7 @@ def package_notice_releases(releases: DataFrame, max_releases: int = 10000,
     """Release packages per publication year, each of at most ``max_releases`` releases."""
     meta = {"uri": uri, "publisher": publisher, "published_date": _published_date(published_on),
             "extensions": NOTICE_EXTENSIONS}
-    return package_documents(releases, "year", "ordinal", max_releases, meta)
+    return package_documents(releases, "year", "ordinal", max_releases, meta, extra={"version": "1.1"})
 
 
 # ---------------------------------------------------------------------------------------------
