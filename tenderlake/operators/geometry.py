@@ -7,12 +7,19 @@ large features therefore never sit in one task as a whole.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+# The executors' Python workers run this module's functions; they are shipped by value, so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def rings(df: DataFrame, key: str = "feature_id", coordinates: str = "coordinates") -> DataFrame:
     """One row per ring: ``key``, ``polygon``, ``ring`` (0-based, stored order) and ``points``."""

@@ -9,6 +9,8 @@ Only the standard library parses the files (``zipfile`` and an incremental XML p
 
 from __future__ import annotations
 
+import sys
+
 import io
 import posixpath
 import re
@@ -17,9 +19,14 @@ from collections.abc import Iterator
 from xml.etree.ElementTree import iterparse
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+# The executors' Python workers run this module's functions; they are shipped by value, so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
