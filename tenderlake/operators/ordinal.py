@@ -30,9 +30,13 @@ def sheet_ordinal(df: DataFrame, group: Column | str, file_col: str = "sheet_fil
     counts = keyed.groupBy("_grp", file_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_grp").orderBy(file_col, "_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select("_grp", file_col, "_bucket",
+    offsets = counts.select(F.col("_grp").alias("_o_grp"), F.col(file_col).alias("_o_file"),
+                            F.col("_bucket").alias("_o_bucket"),
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # Null-safe keys, so a line without a file or row is numbered too (nulls sort first).
+    on = (keyed["_grp"].eqNullSafe(offsets["_o_grp"]) & keyed[file_col].eqNullSafe(offsets["_o_file"])
+          & keyed["_bucket"].eqNullSafe(offsets["_o_bucket"]))
     within = Window.partitionBy("_grp", file_col, "_bucket").orderBy(row_col)
-    return (keyed.join(offsets, ["_grp", file_col, "_bucket"], "inner")
+    return (keyed.join(offsets, on, "inner")
                  .withColumn(name, (F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
-                 .drop("_grp", "_bucket", "_offset"))
+                 .drop("_grp", "_bucket", "_offset", "_o_grp", "_o_file", "_o_bucket"))

@@ -177,3 +177,10 @@ def test_header_mapping_ignores_case_and_keeps_unmapped(spark):
                                                             "sheet_file string, sheet_row long")
     renamed = N.rename_by_mapping(df)
     assert renamed.columns == ["sheet_file", "sheet_row", "id", "tender/coveredBy", "EXTRA"]
+
+
+def test_ordinal_numbers_lines_without_file_or_row(spark):
+    rows = [("f", 2, 2020), (None, 3, 2020), ("f", None, 2020), ("g", 1, 2020)]
+    df = spark.createDataFrame(rows, "sheet_file string, sheet_row long, year int")
+    got = sorted(r.ordinal for r in sheet_ordinal(df, "year").collect())
+    assert got == [0, 1, 2, 3]
