@@ -2,8 +2,9 @@
 
 Column names are paths: ``/`` descends into an object, an integer segment is a slot of an array.
 An array path without a slot is slot 0. The tree of paths is built once on the driver from the
-column names alone, then emitted as one ``select`` of ``struct``/``array`` expressions, so the
-nesting runs inside whole-stage code generation on every partition.
+column names alone, then emitted as SQL text for one ``select`` of ``named_struct``/``array``
+expressions (parsed once, rather than built call by call), so the nesting runs inside whole-stage
+code generation on every partition.
 
 Rules of the emitted documents:
 
@@ -101,7 +102,7 @@ class _Emitter:
         # Arrays whose members are merged by id are built in a first projection, so the merge,
         # which reads the array several times, refers to a column instead of repeating its
         # expression.
-        self.staged: dict[str, Column] = {}
+        self.staged: dict[str, str] = {}
 
     def node_type(self, node: _Node, path: list[str]) -> DataType:
         if node.column is not None:
@@ -116,66 +117,67 @@ class _Emitter:
         return StructType([StructField(name, self.node_type(child, path + [name]))
                            for name, child in node.children.items()])
 
-    def leaf(self, node: _Node, path: list[str]) -> Column:
-        col = F.col(f"`{node.column}`")
+    def leaf(self, node: _Node, path: list[str]) -> str:
+        col = _quote(node.column)
         if _schema_path(path) in self.lists:
-            parts = F.filter(F.split(col, ";"), lambda x: x != "")
-            return F.when(F.size(parts) > 0, parts)
+            parts = f"filter(split({col}, ';'), x -> x != '')"
+            return f"CASE WHEN size({parts}) > 0 THEN {parts} END"
         return col
 
-    def struct(self, node: _Node, path: list[str], target: StructType) -> Column:
+    def struct(self, node: _Node, path: list[str], target: StructType) -> str:
         """A struct of ``target``'s type from the fields ``node`` has, nulls for the others."""
         fields = []
         for f in target.fields:
             child = node.children.get(f.name)
             if child is None:
-                fields.append(F.lit(None).cast(f.dataType).alias(f.name))
+                value = f"CAST(NULL AS {f.dataType.simpleString()})"
             else:
-                fields.append(self.emit(child, path + [f.name], f.dataType).alias(f.name))
-        leaves = [F.col(f"`{c}`") for c in _leaf_columns(node)]
-        any_value = F.lit(False)
-        for leaf in leaves:
-            any_value = any_value | leaf.isNotNull()
-        return F.when(any_value, F.struct(*fields))
-
-    def emit(self, node: _Node, path: list[str], target: DataType) -> Column:
+                value = self.emit(child, path + [f.name], f.dataType)
+            fields.append(f"'{f.name}', {value}")
+        any_value = " OR ".join(f"{_quote(c)} IS NOT NULL" for c in _leaf_columns(node)) or "false"
+        return f"CASE WHEN {any_value} THEN named_struct({', '.join(fields)}) END"
+
+    def emit(self, node: _Node, path: list[str], target: DataType) -> str:
         if node.column is not None:
-            return self.leaf(node, path).cast(target)
+            return f"CAST({self.leaf(node, path)} AS {target.simpleString()})"
         if node.is_array:
             assert isinstance(target, ArrayType)
             element = target.elementType
             slots = [self.struct(node.slots[k], path, element) for k in sorted(node.slots)]
-            arr = F.array_compact(F.array(*slots))
+            arr = f"array_compact(array({', '.join(slots)}))"
             if isinstance(element, StructType) and "id" in element.fieldNames() and len(slots) > 1:
                 name = f"_staged_{len(self.staged)}"
                 self.staged[name] = arr
-                arr = merge_same_id(F.col(name), element)
-            return F.when(F.size(arr) > 0, arr)
+                arr = merge_same_id(name, element)
+            return f"CASE WHEN size({arr}) > 0 THEN {arr} END"
         assert isinstance(target, StructType)
         return self.struct(node, path, target)
 
 
-def merge_structs(later: Column, earlier: Column, dtype: StructType) -> Column:
-    """Field-wise merge of two structs of one type: the later non-null fields win, nested
-    objects merge recursively."""
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def merge_structs(later: str, earlier: str, dtype: StructType) -> str:
+    """SQL of a field-wise merge of two structs of one type: the later non-null fields win,
+    nested objects merge recursively."""
     fields = []
     for f in dtype.fields:
-        if isinstance(f.dataType, StructType):
-            merged = merge_structs(later[f.name], earlier[f.name], f.dataType)
-        else:
-            merged = F.coalesce(later[f.name], earlier[f.name])
-        fields.append(merged.alias(f.name))
-    return (F.when(later.isNull(), earlier).when(earlier.isNull(), later)
-            .otherwise(F.struct(*fields)))
+        a, b = f"{later}.{_quote(f.name)}", f"{earlier}.{_quote(f.name)}"
+        merged = merge_structs(a, b, f.dataType) if isinstance(f.dataType, StructType) else f"coalesce({a}, {b})"
+        fields.append(f"'{f.name}', {merged}")
+    return (f"CASE WHEN {later} IS NULL THEN {earlier} WHEN {earlier} IS NULL THEN {later} "
+            f"ELSE named_struct({', '.join(fields)}) END")
 
 
-def merge_same_id(arr: Column, element: StructType) -> Column:
-    """Merge members sharing a non-null ``id`` into the last of them; order is otherwise kept."""
-    merged = F.transform(arr, lambda x, i: F.aggregate(
-        F.filter(F.slice(arr, F.lit(1), i), lambda y: y["id"] == x["id"]),
-        x, lambda acc, y: merge_structs(acc, y, element)))
-    return F.filter(merged, lambda x, i: ~F.exists(
-        F.slice(arr, i + 2, F.size(arr)), lambda y: F.coalesce(y["id"] == x["id"], F.lit(False))))
+def merge_same_id(arr: str, element: StructType) -> str:
+    """SQL merging members of the array column ``arr`` that share a non-null ``id`` into the
+    last of them; order is otherwise kept."""
+    col = _quote(arr)
+    merged = (f"transform({col}, (x, i) -> aggregate(filter(slice({col}, 1, i), y -> y.id = x.id), x, "
+              f"(acc, y) -> {merge_structs('acc', 'y', element)}))")
+    return (f"filter({merged}, (x, i) -> NOT exists(slice({col}, i + 2, size({col})), "
+            f"y -> coalesce(y.id = x.id, false)))")
 
 
 def release_type(columns: list[str], types: dict[str, DataType], arrays: set[str],
@@ -200,5 +202,5 @@ def unflatten(df: DataFrame, paths: list[str], arrays: set[str], lists: set[str]
     emitter = _Emitter(types, set(lists))
     target = emitter.node_type(tree, [])
     nested = emitter.emit(tree, [], target)
-    staged = df.select("*", *[expr.alias(n) for n, expr in emitter.staged.items()])
-    return staged.select(*[F.col(k) for k in keep], nested.alias(name))
+    staged = df.select("*", *[F.expr(expr).alias(n) for n, expr in emitter.staged.items()])
+    return staged.select(*[F.col(k) for k in keep], F.expr(nested).alias(name))
