@@ -15,7 +15,6 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tenderlake.functions import notices as N
 from tenderlake.functions.parsing import (
