@@ -629,7 +629,7 @@ def notice_release_packages(spark: SparkSession, tables_dir: str, out_dir: str |
                             max_releases: int = 10000,
                             published_on: _dt.date | str | None = None) -> DataFrame:
     """The whole notice job: clean, nest, package per year and write JSON; returns the written
-    packages read back as (year, chunk, document)."""
+    package documents read back, one JSON text per row."""
     from tenderlake.session import job_dir
 
     target = out_dir or job_dir(spark, "notice_release_packages")
