@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.parsing import first_filled, iso_date_prefix, prefixed
 from tenderlake.operators.packaging import package_documents, write_packages
 from tenderlake.plans import purchases as P
-from tenderlake.session import job_dir
+from tenderlake.session import job_dir, materialize
 
 # Publication metadata of purchasing release packages: OCDS version and data licence.
 PURCHASE_PUBLISHER = "City purchasing office"
@@ -232,6 +232,8 @@ def purchase_release_packages(spark: SparkSession, tables_dir: str, out_dir: str
                                 max_members)
     releases = reqs.select("release_key", F.to_json("release").alias("release_json")).unionByName(
         direct_releases(po_lines, projects))
+    # Assembled once and stored: sizing the chunks counts the releases, packaging reads them.
+    releases = materialize(releases, "purchase_releases")
     chunked = hash_chunks(releases, "release_key", max_releases)
     published = (_dt.date.fromisoformat(str(published_on)) if published_on
                  else _dt.datetime.now(_dt.timezone.utc).date()).strftime("%Y-%m-%dT00:00:00Z")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,3 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one job below the shared folder; a fresh run id unless one is given."""
     return f"{shared_dir(spark)}/tenderlake/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder below the shared folder and return the table
+    read back. A result used more than once is then computed once, and its lineage is cut: a
+    lost executor later recomputes nothing before this point."""
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
