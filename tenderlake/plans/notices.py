@@ -271,7 +271,7 @@ def clean_notices(raw: DataFrame) -> DataFrame:
     new["parties/1/name"] = c("awards/suppliers/name")
     new["parties/1/roles"] = F.array_join(
         N.supplier_roles(supplier, c("awards/suppliers/name"), c("buyer/id")), ";")
-    new["tender/deliveryAddresses/id"] = F.when(c("tender/deliveryAddresses/region").isNotNull(), F.lit("1"))
+    new["tender/deliveryAddresses/id"] = F.lit("1")
     new["awards/id"] = N.award_id(supplier, F.col("ordinal"), c("tender/lots/id"))
     new["tender/documents/id"] = F.lit("1")
     new["tender/documents/documentType"] = F.lit("tenderNotice")
