@@ -4,7 +4,9 @@ The stream is a stateful aggregation (earliest creation, latest delivery, total
 purchasing document) in update mode: every micro-batch emits the new totals of the documents it
 changed. Each batch's changes are written to their own ``batch_id=<n>`` folder with overwrite,
 so a batch replayed after a failure replaces itself instead of adding twice; the current table
-is the latest change of every document. Offsets, state and the change log all live under the
+is the latest change of every document. Every ``COMPACT_EVERY`` batches the change log is folded
+into a snapshot, so reading the table costs the snapshot plus the recent batches, not the whole
+history. Offsets, state, the change log and the snapshots all live under the
 shared checkpoint folder, so a restart resumes where the last committed batch ended, without
 losing or double-counting lines, and late lines of old documents simply update their totals.
 """
@@ -12,6 +14,7 @@ losing or double-counting lines, and late lines of old documents simply update t
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,8 @@ from pyspark.sql.types import DecimalType
 from tenderlake.session import shared_dir
 
 TOTAL = DecimalType(28, 2)
+# Change batches written between two snapshots of the output table.
+COMPACT_EVERY = 20
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -42,16 +47,64 @@ def upsert_changes(changes_dir: str):
     return write
 
 
-def current_totals(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The output table: the latest change of every document."""
-    changes = spark.read.parquet(changes_dir)
+def _listing(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """(child name, committed) for the child folders of ``folder``; committed folders hold the
+    ``_SUCCESS`` marker a finished Spark write leaves."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        if status.isDirectory():
+            path = status.getPath()
+            out.append((path.getName(), fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))))
+    return out
+
+
+def latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
+    """(last batch folded in, folder) of the newest committed snapshot, if any."""
+    snaps = [(int(name[len("upto="):].split("-")[0]), name) for name, done in
+             _listing(spark, f"{state_dir}/snapshots") if done and name.startswith("upto=")]
+    if not snaps:
+        return None
+    upto, name = max(snaps)
+    return upto, f"{state_dir}/snapshots/{name}"
+
+
+def current_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The output table: the newest snapshot updated with the changes of later batches, the
+    latest change of every document winning."""
+    changes = spark.read.parquet(f"{state_dir}/changes")
+    snapshot = latest_snapshot(spark, state_dir)
+    if snapshot is not None:
+        upto, path = snapshot
+        folded = spark.read.parquet(path).withColumn("batch_id", F.lit(upto).cast("long"))
+        changes = folded.unionByName(changes.where(F.col("batch_id") > F.lit(upto)))
     latest = changes.groupBy("purchasing_document").agg(
         F.max_by(F.struct("min_created_on", "max_delivery_date", "full_orders_amount"), "batch_id").alias("t"))
     return latest.select("purchasing_document", "t.*")
 
 
+def compact(spark: SparkSession, state_dir: str, every: int = COMPACT_EVERY) -> None:
+    """Fold the change log into a new snapshot once ``every`` batches have been written since the
+    last one, so reading the table does not grow with the number of batches. Each snapshot gets
+    a fresh folder; one left unfinished by a failure lacks its marker and is never read."""
+    batches = [int(name[len("batch_id="):]) for name, _ in _listing(spark, f"{state_dir}/changes")
+               if name.startswith("batch_id=")]
+    if not batches:
+        return
+    newest = max(batches)
+    snapshot = latest_snapshot(spark, state_dir)
+    if newest - (snapshot[0] if snapshot else -1) < every:
+        return
+    table = current_totals(spark, state_dir)
+    table.write.parquet(f"{state_dir}/snapshots/upto={newest}-{uuid.uuid4().hex}")
+
+
 def run_totals_stream(spark: SparkSession, source_dir: str, glob: str, state_dir: str,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process every line file of ``source_dir`` matching ``glob`` that the checkpoint under
     ``state_dir`` has not seen yet, then return the current totals."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
@@ -64,7 +117,8 @@ def run_totals_stream(spark: SparkSession, source_dir: str, glob: str, state_dir
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .foreachBatch(upsert_changes(changes_dir)).trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_totals(spark, changes_dir)
+    compact(spark, state_dir, compact_every)
+    return current_totals(spark, state_dir)
 
 
 def po_totals_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -22,14 +22,16 @@ def test_stream_with_restart_equals_batch(spark, sf001):
         for f in os.listdir(os.path.join(source, f"tmp{i}")):
             if f.endswith(".parquet"):
                 os.rename(os.path.join(source, f"tmp{i}", f), os.path.join(source, f"lines_{i}_{f}"))
-    run_totals_stream(spark, source, "lines_*.parquet", state).count()
+    run_totals_stream(spark, source, "lines_*.parquet", state, compact_every=2).count()
     for i, part in enumerate(parts[3:], start=3):
         part.write.mode("overwrite").parquet(os.path.join(source, f"tmp{i}"))
         for f in os.listdir(os.path.join(source, f"tmp{i}")):
             if f.endswith(".parquet"):
                 os.rename(os.path.join(source, f"tmp{i}", f), os.path.join(source, f"lines_{i}_{f}"))
-    got = run_totals_stream(spark, source, "lines_*.parquet", state)
+    got = run_totals_stream(spark, source, "lines_*.parquet", state, compact_every=2)
     want = document_totals(lines)
+    # The first run's three batches were folded into a snapshot; the last two were read beside it.
+    assert any(p.startswith("upto=") for p in os.listdir(os.path.join(state, "snapshots")))
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     again = run_totals_stream(spark, source, "lines_*.parquet", state)
     assert again.exceptAll(want).isEmpty() and want.exceptAll(again).isEmpty()
