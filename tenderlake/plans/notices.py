@@ -29,7 +29,8 @@ from tenderlake.functions.parsing import (
 from tenderlake.operators.nesting import unflatten
 from tenderlake.operators.ordinal import sheet_ordinal
 from tenderlake.operators.packaging import package_documents, write_packages
-from tenderlake.session import shared_dir
+from tenderlake.session import job_dir, shared_dir
+from tenderlake.sources.staging import read_flat_csv, write_flat_csv
 from tenderlake.sources.tables import read_table
 
 ORDER_COLUMNS = ["sheet_file", "sheet_row"]
@@ -588,9 +589,6 @@ def notice_nested_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def notice_flat_staging(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the flat table as headed CSV, one folder per publication year, and read it back."""
-    from tenderlake.sources.staging import read_flat_csv, write_flat_csv
-    from tenderlake.session import job_dir
-
     flat = clean_notices(_lines(spark, tables_dir))
     target = out_dir or job_dir(spark, "notice_flat_staging")
     write_flat_csv(flat, target, "year")
@@ -603,8 +601,6 @@ def notice_package_chunks(spark: SparkSession, tables_dir: str, max_releases: in
                           out_dir: str | None = None) -> DataFrame:
     """Package every year's releases into chunks of at most ``max_releases``, write each package
     as one JSON document, and report the packages written."""
-    from tenderlake.session import job_dir
-
     raw = _lines(spark, tables_dir)
     packages = package_notice_releases(notice_releases(raw), max_releases, publisher, uri, published_on)
     write_packages(packages, out_dir or job_dir(spark, "notice_packages"), "year")
@@ -630,8 +626,6 @@ def notice_release_packages(spark: SparkSession, tables_dir: str, out_dir: str |
                             published_on: _dt.date | str | None = None) -> DataFrame:
     """The whole notice job: clean, nest, package per year and write JSON; returns the written
     package documents read back, one JSON text per row."""
-    from tenderlake.session import job_dir
-
     target = out_dir or job_dir(spark, "notice_release_packages")
     packages = package_notice_releases(notice_releases(_lines(spark, tables_dir)), max_releases,
                                        published_on=published_on)
