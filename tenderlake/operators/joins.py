@@ -1,0 +1,26 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side that is broadcast to every task, by planner estimate and by rows.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's size estimate of ``df`` (from file sizes; an upper bound for a filtered
+    scan), obtained without running a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT,
+                      limit_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its size is proven small: by the planner's estimate, or else by
+    counting at most ``limit_rows`` rows. Otherwise ``df`` is returned unchanged and the planner
+    shuffles both sides."""
+    if estimated_bytes(df) <= limit_bytes:
+        return F.broadcast(df)
+    return F.broadcast(df) if df.count() <= limit_rows else df

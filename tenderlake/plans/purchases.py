@@ -30,6 +30,7 @@ from tenderlake.functions.parsing import (
     space_split,
     when_equals,
 )
+from tenderlake.operators.joins import bounded_broadcast
 from tenderlake.sources.tables import read_table
 
 # Purchasing releases are published under this OCID prefix (a dash is added before the key).
@@ -51,31 +52,12 @@ FANOUT_BANDS = [
 FANOUT_SMALLEST_BAND = "under 100K"
 TOTAL = DecimalType(28, 2)
 ROWS = DecimalType(38, 0)
-# Largest reference sheet that is broadcast to every task, by planner estimate and by rows.
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The planner's size estimate of ``df`` (from file sizes; an upper bound for a filtered
-    scan), obtained without running a job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT,
-                      limit_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its size is proven small: by the planner's estimate, or else by
-    counting at most ``limit_rows`` rows. Otherwise ``df`` is returned unchanged and the planner
-    shuffles both sides."""
-    if estimated_bytes(df) <= limit_bytes:
-        return F.broadcast(df)
-    return F.broadcast(df) if df.count() <= limit_rows else df
-
-
 def sheet(lookups: DataFrame, list_name: str, prefix: str) -> DataFrame:
     """One reference sheet of the lookups table, its columns prefixed."""
     rows = lookups.where(F.col("list_name") == list_name).drop("list_name")
