@@ -184,3 +184,26 @@ def test_ordinal_numbers_lines_without_file_or_row(spark):
     df = spark.createDataFrame(rows, "sheet_file string, sheet_row long, year int")
     got = sorted(r.ordinal for r in sheet_ordinal(df, "year").collect())
     assert got == [0, 1, 2, 3]
+
+
+def test_nested_releases_round_trip_plain_paths(spark, sf001):
+    """Every flat value outside arrays reappears at its path in the nested release, typed."""
+    flat = N.typed_for_nesting(N.clean_notices(N.read_notices(spark, sf001)))
+    paths = [p for p in N.path_columns(flat)
+             if not any("/".join(p.split("/")[:i + 1]) in N.RELEASE_ARRAYS for i in range(len(p.split("/"))))
+             and p not in N.RELEASE_LISTS]
+    nested = N.unflatten(flat, N.path_columns(flat), N.RELEASE_ARRAYS, N.RELEASE_LISTS, keep=N.ORDER_COLUMNS)
+    releases = {(r.sheet_file, r.sheet_row): json.loads(r.j) for r in
+                nested.select(*N.ORDER_COLUMNS, F.to_json("release").alias("j")).collect()}
+    values = flat.select(*N.ORDER_COLUMNS, *[F.to_json(F.struct(F.col(f"`{p}`").alias("v"))).alias(p) for p in paths])
+    checked = 0
+    for row in values.collect():
+        doc = releases[(row.sheet_file, row.sheet_row)]
+        for p in paths:
+            expected = json.loads(row[p]).get("v")
+            node = doc
+            for part in p.split("/"):
+                node = node.get(part) if isinstance(node, dict) else None
+            assert node == expected, (p, node, expected)
+            checked += 1
+    assert checked > 10_000
