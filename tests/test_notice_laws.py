@@ -207,3 +207,23 @@ def test_nested_releases_round_trip_plain_paths(spark, sf001):
             assert node == expected, (p, node, expected)
             checked += 1
     assert checked > 10_000
+
+
+def test_nested_arrays_keep_filled_slots_in_order(spark, sf001):
+    """Bid statistics keep their filled slots in slot order; parties merge when ids are equal."""
+    flat = N.clean_notices(N.read_notices(spark, sf001))
+    nested = N.nest_releases(flat)
+    docs = {(r.sheet_file, r.sheet_row): json.loads(r.j) for r in
+            nested.select(*N.ORDER_COLUMNS, F.to_json("release").alias("j")).collect()}
+    cols = [f"bids/statistics/{i}/measure" for i in range(4)] + ["parties/0/id", "parties/1/id", "parties/1/name"]
+    for r in flat.select(*N.ORDER_COLUMNS, *[F.col(f"`{c}`") for c in cols]).collect():
+        doc = docs[(r.sheet_file, r.sheet_row)]
+        measures = [r[f"bids/statistics/{i}/measure"] for i in range(4) if r[f"bids/statistics/{i}/measure"]]
+        got = [s["measure"] for s in doc.get("bids", {}).get("statistics", [])]
+        assert got == measures
+        buyer, supplier = r["parties/0/id"], r["parties/1/id"]
+        parties = doc.get("parties", [])
+        if supplier is not None and supplier == buyer:
+            assert len(parties) == 1 and parties[0]["roles"] == ["buyer", "supplier"]
+        elif supplier is not None or r["parties/1/name"] is not None:
+            assert len(parties) == 2
