@@ -174,3 +174,31 @@ def test_hot_release_splits_into_bounded_parts(spark, tmp_path):
     transactions = sorted(t["id"] for r in parts for t in r.get("transactions", []))
     assert transactions == ["o02020-01-01", "o12020-01-02", "o22020-01-03"]
     assert len({r["id"] for r in parts}) == len(parts) > 1
+
+
+def test_release_packages_agree_with_release_arrays(spark, sf001):
+    docs = [json.loads(r.document) for r in
+            R.purchase_release_packages(spark, sf001, out_dir=tempfile.mkdtemp(prefix="run-"),
+                                        published_on="2024-01-02").collect()]
+    releases = {}
+    for d in docs:
+        for r in d["releases"]:
+            key = r["ocid"][len("ocds-ptecst-"):]
+            releases.setdefault(key, []).append(r)
+    arrays = {r.req_nbr: r for r in P.purchase_release_arrays(spark, sf001).collect()}
+    direct = {r.purchasing_document for r in P.direct_purchase_releases(spark, sf001).collect()}
+    assert set(releases) == set(arrays) | direct
+
+    def ids(parts, kind, nested=None):
+        out = set()
+        for part in parts:
+            members = (part.get(nested) or {}).get(kind) if nested else part.get(kind)
+            out |= {m["id"] for m in members or []}
+        return sorted(out)
+
+    for req, row in arrays.items():
+        parts = releases[req]
+        assert ids(parts, "purchaseOrders") == row.po_documents
+        assert ids(parts, "transactions") == row.observation_keys
+        assert ids(parts, "taskOrders") == row.task_orders
+        assert ids(parts, "tenderers", "tender") == row.tenderers
