@@ -1,0 +1,43 @@
+"""Connected components of links too many for one machine.
+
+Every round runs a large-star and a small-star step: each node's neighbours are linked to the
+smallest node among them, first the larger neighbours, then the smaller ones. The links become
+stars around each component's smallest node after a number of rounds that grows with the
+logarithm of the longest path. No round holds a component in one task, and each round's links
+are written to the shared folder, so a lost executor repeats one round at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenderlake.session import materialize
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The component of every linked node.
+
+    ``links`` has the integer columns ``a`` and ``b``; null ends, self-links and repeats are
+    ignored. Returns one row (``node``, ``component``) for every node that is not the smallest of
+    its component, ``component`` being that smallest node. No links give no rows."""
+    pairs = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+                        .distinct(), "components")
+    print_of = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))]
+    seen = pairs.agg(*print_of).first()
+    while seen[0]:
+        both = pairs.union(pairs.select("lo", "hi")).toDF("node", "next")
+        lowest = both.groupBy("node").agg(F.min("next").alias("low"))
+        large = (both.join(lowest, "node").where("next > node")
+                 .select(F.col("next").alias("hi"), F.least("low", "node").alias("lo")).distinct())
+        lowest = large.groupBy("hi").agg(F.min("lo").alias("low"))
+        small = (large.join(lowest, "hi")
+                 .select(F.explode(F.array(F.struct("hi", F.col("low").alias("lo")),
+                                           F.struct(F.col("lo").alias("hi"), F.col("low").alias("lo")))).alias("e"))
+                 .select("e.*").where("hi <> lo").distinct())
+        pairs = materialize(small, "components")
+        now = pairs.agg(*print_of).first()
+        if now == seen:
+            break
+        seen = now
+    return pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
