@@ -31,7 +31,8 @@ REMEMBERED = 400_000
 # white space follows a word, so such runs can be tokenised one by one; texts with any other white
 # space than these four are tokenised whole.
 RUN = r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+"
-OTHER_SPACE = r"[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]"
+OTHER_SPACE = "[" + "".join(map(chr, (0x0B, 0x0C, *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                      0x2028, 0x2029, 0x202F, 0x205F, 0x3000))) + "]"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, limit: int = SEQUENCE) -> DataFrame:
