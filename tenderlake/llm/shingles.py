@@ -23,34 +23,41 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of every text, and where each text's words start (one more entry
-    than texts)."""
+def word_hashes(texts: pa.Array, pattern: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every word of every text, where each text's words start (one more entry than
+    texts), and which words match ``pattern``."""
     words = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
     starts = words.offsets.to_numpy().astype(np.int64)
     coded = words.values.slice(starts[0], starts[-1] - starts[0]).dictionary_encode()
+    codes = coded.indices.to_numpy()
     table = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-    hashes = table[coded.indices.to_numpy()] if len(coded) else np.empty(0, np.uint64)
+    matching = pc.match_substring_regex(coded.dictionary, pattern).to_numpy(zero_copy_only=False)
     filled = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)
-    if filled.all():
-        return hashes, starts - starts[0]
-    # Splitting leaves an empty word at either end of a text with outer white space.
-    real = filled[coded.indices.to_numpy()]
-    return hashes[real], np.concatenate([[0], np.cumsum(real)])[starts - starts[0]]
+    starts = starts - starts[0]
+    if not filled.all():
+        # Splitting leaves an empty word at either end of a text with outer white space.
+        real = filled[codes]
+        codes, starts = codes[real], np.concatenate([[0], np.cumsum(real)])[starts]
+    return table[codes], starts, matching[codes]
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """The sorted distinct shingles of every text."""
-    hashes, starts = word_hashes(texts)
+def rolled(hashes: np.ndarray) -> np.ndarray:
+    """The hash of each run of ``SHINGLE_WORDS`` words."""
     count = max(0, len(hashes) - SHINGLE_WORDS + 1)
-    rolled = np.zeros(count, np.uint64)
+    out = np.zeros(count, np.uint64)
     for i in range(SHINGLE_WORDS):
-        rolled = rolled * _MULTIPLIER + hashes[i:i + count]
-    rolled = mixed(rolled)
+        out = out * _MULTIPLIER + hashes[i:i + count]
+    return mixed(out)
+
+
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The sorted distinct shingles of every text."""
+    hashes, starts, _ = word_hashes(texts)
+    shingles = rolled(hashes)
     out = []
     for start, stop in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
         if stop - start >= SHINGLE_WORDS:
-            out.append(np.unique(rolled[start:stop - SHINGLE_WORDS + 1]))
+            out.append(np.unique(shingles[start:stop - SHINGLE_WORDS + 1]))
         elif stop > start:
             short = np.array([stop - start], np.uint64)
             for i in range(start, stop):
