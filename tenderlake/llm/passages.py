@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tenderlake.llm.batches import runs, text_slices
 from tenderlake.llm.cells import distinct_cells
 from tenderlake.llm.components import components
-from tenderlake.llm.shingles import (SHINGLE_WORDS, THRESHOLD, forest, minhash_draws, mixed, rolled, shingle_sets,
-                                     similar_pairs, word_hashes)
+from tenderlake.llm.shingles import (SHINGLE_WORDS, THRESHOLD, forest, minhash_draws, mixed, rolled, similar_pairs,
+                                     word_hashes)
 from tenderlake.session import materialize
 
 PASSAGE_WORDS = 25
@@ -113,13 +113,26 @@ def classes(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            texts = [" ".join(words[a:b]) for words, a, b in
-                     zip(split_words(part["text"]), part["start"].to_pylist(), part["stop"].to_pylist(), strict=True)]
-            yield pa.record_batch([part["print"], pa.array(texts, pa.string())], ["member", "passage"])
+            hashes, starts, _ = word_hashes(part["text"])
+            shingles = rolled(hashes)
+            prints, sets, owners = [], [], []
+            for owner, first, places in zip(part["id"].to_pylist(), starts[:-1].tolist(), part["places"], strict=True):
+                start, stop, of = (places.values.field(n).to_numpy() for n in ("start", "stop", "print"))
+                prints.append(of)
+                owners += [owner] * len(of)
+                sets += [np.unique(shingles[first + a:first + b - SHINGLE_WORDS + 1]).tobytes()
+                         for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
+            yield pa.record_batch([np.concatenate(prints), pa.array(sets, pa.binary()), pa.array(owners, pa.int64())],
+                                  ["member", "shingles", "owner"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in runs(batches, "cell"):
-            edges = forest(cell.num_rows, *similar_pairs(shingle_sets(cell["passage"].combine_chunks()), threshold))
+            sets = [np.frombuffer(s, np.uint64) for s in cell["shingles"].to_pylist()]
+            left, right = similar_pairs(sets, threshold)
+            # Overlapping passages of one document are alike without being repeats.
+            owner = cell["owner"].to_numpy()
+            apart = owner[left] != owner[right]
+            edges = forest(len(sets), left[apart], right[apart])
             if edges:
                 ends = cell["member"].to_numpy()[np.array(edges)]
                 yield pa.record_batch([ends[:, 0], ends[:, 1]], ["a", "b"])
@@ -127,8 +140,10 @@ def classes(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
     cells = materialize(distinct_cells(found.select("bucket", F.col("print").alias("member")).distinct()), "passage_cells")
     members = cells.select(F.col("member").alias("print")).distinct()
     one_of = found.groupBy("print").agg(F.min(F.struct("id", "start", "stop")).alias("at")).join(members, "print")
-    texts = docs.join(one_of.select("print", "at.*"), "id").mapInArrow(read, "member long, passage string")
-    linked = (cells.join(texts.dropDuplicates(["member"]), "member").repartition("cell").sortWithinPartitions("cell")
+    places = (one_of.select("at.id", F.struct("at.start", "at.stop", "print").alias("place")).groupBy("id")
+              .agg(F.collect_list("place").alias("places")))
+    sets = docs.join(places, "id").mapInArrow(read, "member long, shingles binary, owner long").dropDuplicates(["member"])
+    linked = (cells.join(sets, "member").repartition("cell").sortWithinPartitions("cell")
               .mapInArrow(compare, "a long, b long"))
     return components(linked).toDF("print", "class")
 
