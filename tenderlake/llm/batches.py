@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from types import ModuleType
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +14,17 @@ import pyarrow.compute as pc
 # Text handled at once; working arrays are a small multiple of it, whatever the batch size.
 SLICE_BYTES = 4 << 20
 
+T = TypeVar("T")
+
+
+def kept(name: str, key: object, make: Callable[[], T]) -> T:
+    """What ``make`` gives, kept under ``name`` for later tasks of the same Python worker that ask
+    with an equal ``key``. One object is kept for each name."""
+    store = sys.modules.setdefault("tenderlake_kept", ModuleType("tenderlake_kept")).__dict__
+    if name not in store or store[name][0] != key:
+        store[name] = key, make()
+    return store[name][1]
+
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenderlake.llm.batches import text_slices
+from tenderlake.llm.batches import kept, text_slices
 from tenderlake.llm.numbering import numbered
 from tenderlake.session import materialize
 
@@ -30,11 +30,48 @@ REMEMBERED = 400_000
 # White space and the word after it. Splitting patterns of byte-level tokenizers always cut where
 # white space follows a word, so such runs can be tokenised one by one; texts with any other white
 # space than these four are tokenised whole.
+BLANKS = (" ", "\t", "\n", "\r")
 RUN = r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+"
 OTHER_SPACE = "[" + "".join(map(chr, (0x0B, 0x0C, *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                                       0x2028, 0x2029, 0x202F, 0x205F, 0x3000))) + "]"
 
 
+class WordEncoder:
+    """The ids of words, as little-endian 32-bit numbers, under a byte-level tokenizer."""
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        # Every character of a byte-level token stands for one byte of text.
+        names = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.sizes = np.zeros(max(names.values()) + 1, np.int64)
+        for name, i in names.items():
+            self.sizes[i] = len(name)
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        """Tokenise new words. Those that begin with white space and end without are put into few
+        strings, as they can't merge, and their ids are told apart by the bytes they cover."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = words.difference(self.known)
+        lone = [w for w in new if w[:1] not in BLANKS or w[-1] in BLANKS]
+        row = list(new.difference(lone))
+        groups = [[w] for w in lone] + [row[i:i + 1000] for i in range(0, len(row), 1000)]
+        coded = self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)
+        for group, code in zip(groups, coded, strict=True):
+            ids = np.array(code.ids, "<u4")
+            if len(group) == 1:
+                self.known[group[0]] = ids.tobytes()
+                continue
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in group])) + 1
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(group, (ends * 4).tolist(), strict=True):
+                self.known[word] = packed[start:end]
+                start = end
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, limit: int = SEQUENCE) -> DataFrame:
     """Tokenise ``text`` and cut it into pieces of ``limit`` tokens, of which the first may be
     shorter. ``id``, ``piece``, ``start``, ``length`` and the piece's ``ids`` (little-endian
@@ -43,19 +80,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, limit: i
         tokenizer_json = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = kept("words", tokenizer_json, lambda: WordEncoder(tokenizer_json))
         runs, other_space = re.compile(RUN).findall, re.compile(OTHER_SPACE).search
-        end, known = int(end_id).to_bytes(4, "little"), {}
+        end, known = int(end_id).to_bytes(4, "little"), encoder.known
         for part in text_slices(batches, "text"):
             texts = pc.fill_null(part["text"], "").to_pylist()
             split = [[text] if other_space(text) else runs(text) for text in texts]
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = list(set().union(*split).difference(known))
-            for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(coded.ids, "<u4").tobytes()
+            encoder.learn(set().union(*split))
             columns = [[] for _ in range(5)]
             for key, words in zip(part["id"].to_pylist(), split, strict=True):
                 ids = b"".join(map(known.__getitem__, words)) + end

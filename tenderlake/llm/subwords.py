@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tenderlake.llm.batches import text_slices
+from tenderlake.llm.batches import kept, text_slices
 
 SPACE = "▁"
 ONE = (1,)
@@ -171,7 +171,7 @@ def encoded(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col:
         model = file.read()
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = SubwordCodec(model)
+        codec = kept("subwords", model, lambda: SubwordCodec(model))
         for part in text_slices(batches, "text"):
             texts = pc.fill_null(part["text"], "").to_pylist()
             ids = codec.encode(texts)
