@@ -25,8 +25,8 @@ from tenderlake.llm.numbering import numbered
 from tenderlake.session import materialize
 
 SEQUENCE = 2048
-# Words whose ids a task remembers.
-REMEMBERED = 400_000
+# Words whose ids a Python worker remembers.
+REMEMBERED = 200_000
 # White space and the word after it. Splitting patterns of byte-level tokenizers always cut where
 # white space follows a word, so such runs can be tokenised one by one; texts with any other white
 # space than these four are tokenised whole.

@@ -24,7 +24,7 @@ from tenderlake.llm.batches import kept, text_slices
 
 SPACE = "▁"
 ONE = (1,)
-# Words and pairs of pieces that a task remembers.
+# Words and pairs of pieces that a Python worker remembers.
 REMEMBERED = 500_000
 
 
