@@ -12,6 +12,7 @@ taking DataFrames are the reusable operators.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,21 +143,6 @@ AMOUNT_PATHS = ["tender/value/amount", "awards/value/amount",
 # Metadata of published notice packages.
 NOTICE_PUBLISHER = "Ministry of Economic Affairs and Climate Policy"
 NOTICE_PACKAGE_URI = "urn:tenderlake:notice-packages"
-# OCDS extensions the notice releases use.
-NOTICE_EXTENSIONS = [
-    "https://raw.githubusercontent.com/open-contracting-extensions/ocds_coveredBy_extension/master/extension.json",
-    "https://raw.githubusercontent.com/open-contracting-extensions/ocds_bidOpening_extension/master/extension.json",
-    "https://raw.githubusercontent.com/open-contracting-extensions/ocds_tenderClassification_extension/master/extension.json",
-    "https://raw.githubusercontent.com/open-contracting-extensions/ocds_legalBasis_extension/1.1/extension.json",
-    "https://raw.githubusercontent.com/open-contracting-extensions/ocds_otherRequirements_extension/master/extension.json",
-    "https://raw.githubusercontent.com/open-contracting-extensions/ocds_techniques_extension/master/extension.json",
-    "https://raw.githubusercontent.com/open-contracting-extensions/ocds_bid_extension/master/extension.json",
-    "https://raw.githubusercontent.com/open-contracting-extensions/ocds_partyDetails_scale_extension/master/extension.json",
-    "https://raw.githubusercontent.com/open-contracting-extensions/ocds_lots_extension/master/extension.json",
-    "https://bitbucket.org/ONCAETI/ocds_releasesource_extension/raw/master/extension.json",
-    "https://raw.githubusercontent.com/open-contracting-extensions/eforms/latest/schema/profile/extension.json",
-    "https://raw.githubusercontent.com/open-contracting-extensions/ocds_organizationClassification_extension/1.1/extension.json",
-]
 
 
 def read_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,10 +322,11 @@ def _published_date(published_on: _dt.date | str | None) -> str:
 
 def package_notice_releases(releases: DataFrame, max_releases: int = 10000,
                             publisher: str = NOTICE_PUBLISHER, uri: str = NOTICE_PACKAGE_URI,
-                            published_on: _dt.date | str | None = None) -> DataFrame:
-    """Release packages per publication year, each of at most ``max_releases`` releases."""
+                            published_on: _dt.date | str | None = None, extensions: tuple[str, ...] = ()) -> DataFrame:
+    """Release packages per publication year, each of at most ``max_releases`` releases.
+    ``extensions`` names the schema extensions to declare."""
     meta = {"uri": uri, "publisher": publisher, "published_date": _published_date(published_on),
-            "extensions": NOTICE_EXTENSIONS}
+            "extensions": list(extensions)}
     return package_documents(releases, "year", "ordinal", max_releases, meta, extra={"version": "1.1"})
 
 
@@ -640,16 +627,19 @@ def notice_year_rerun(spark: SparkSession, tables_dir: str, year: int | None = N
 
     Fails with ``ValueError`` and writes nothing when no line has that year. The output folder is
     stable, and a year partition is replaced as a whole, so an interrupted or repeated run is
-    simply run again. ``year`` defaults to the latest publication year in the sheet."""
+    simply run again. ``year`` defaults to the latest publication year in the sheet and
+    ``published_on`` to its last day, so that a later run writes the same packages. Each
+    ``tables_dir`` has a default folder of its own."""
     raw = _lines(spark, tables_dir)
     year = latest_year(raw) if year is None else int(year)
     # Ordinals of a year depend only on that year's lines, so the job reads no other year.
     of_year = raw.where(N.publication_year("publicatiedatum") == F.lit(year))
     if of_year.isEmpty():
         raise ValueError(f"no notice line was published in {year}")
-    target = out_dir or f"{shared_dir(spark)}/tenderlake/notice_year_packages"
+    source = hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()
+    target = out_dir or f"{shared_dir(spark)}/tenderlake/notice_year_packages/{source}"
     flat = clean_notices(of_year)
-    packages = package_notice_releases(nest_releases(flat), max_releases, published_on=published_on)
+    packages = package_notice_releases(nest_releases(flat), max_releases, published_on=published_on or f"{year}-12-31")
     write_packages(packages, target, "year")
     return with_year_and_ordinal(of_year.select(*ORDER_COLUMNS, "id_publicatie", "publicatiedatum")).select(
         *ORDER_COLUMNS, "id_publicatie", F.col("year").cast("int"), "ordinal")

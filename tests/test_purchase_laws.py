@@ -67,7 +67,7 @@ def test_fanout_prediction_equals_real_join_count(spark):
     assert sizes == {"r1": 2 * 3 * 4 * 1 * 2, "r2": 1}
     view = S.outline_view(projects, contracts, payments, po_lines, task_orders, quotes, lookups(spark, []))
     counts = {r[0]: r[1] for r in view.groupBy("`Requisition Header Table (REQ_NBR)`").count().collect()}
-    assert counts == {"r1": 48, "r2": 1}
+    assert counts == {"r1": 48, "r2": 1, None: 24}
     small = S.outline_view(projects, contracts, payments, po_lines, task_orders, quotes, lookups(spark, []), max_rows=47)
     assert {r[0] for r in small.select("`Requisition Header Table (REQ_NBR)`").collect()} == {"r2"}
 

@@ -7,7 +7,7 @@ import importlib
 import pytest
 
 from tenderlake.reference import reference_sql, reference_sql_names
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 PLAN_MODULES = ["tenderlake.plans.notices", "tenderlake.plans.purchases", "tenderlake.plans.risk",
                 "tenderlake.plans.selectors", "tenderlake.streaming.po_totals"]
