@@ -80,6 +80,11 @@ def simplify_column(points: Column, tolerance: float) -> Column:
 
 def snap_to_grid(points: Column, size: float) -> Column:
     """Round every coordinate to the nearest multiple of ``size`` and drop each point equal to
-    the one before it. Stays a native expression (no Python)."""
+    the one before it. Stays a native expression (no Python); each point meets only the one
+    before it, so the cost is linear in the points."""
     snapped = F.transform(points, lambda p: F.transform(p, lambda v: F.rint(v / F.lit(size)) * F.lit(size)))
-    return F.filter(snapped, lambda p, i: (i == 0) | (p != F.element_at(snapped, i)))
+    # The ring, and the ring shifted by one point, side by side.
+    shifted = F.concat(F.array(F.lit(None).cast("array<double>")), snapped)
+    pairs = F.arrays_zip(snapped.alias("point"), shifted.alias("before"))
+    moved = F.filter(pairs, lambda pair: pair["point"].isNotNull() & ~pair["point"].eqNullSafe(pair["before"]))
+    return F.transform(moved, lambda pair: pair["point"])

@@ -463,6 +463,45 @@ def purchase_release_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return release_arrays(projects, po_lines, payments, task_orders, quotes)
 
 
+def release_parties(projects: DataFrame, lookups: DataFrame, quotes: DataFrame, payments: DataFrame,
+                    task_orders: DataFrame) -> DataFrame:
+    """Every organisation of a requisition once, with its names and roles.
+
+    Ids count as equal without surrounding spaces. Mentions are made unique before they meet the
+    requisitions, so a hot contract costs one row per organisation and not per payment."""
+    keyed = projects.where(F.col("req_nbr").isNotNull())
+    links = keyed.where(F.col("alternate_id_1").isNotNull()).select(
+        "req_nbr", F.col("alternate_id_1").alias("_cn")).distinct()
+    bureau = sheet(lookups, "bureau", "b_")
+
+    def mentions(df: DataFrame, key: str, party: str, name: str, *roles: Column) -> DataFrame:
+        return df.select(F.col(key), F.trim(party).alias("party_id"), F.col(name).alias("name"),
+                         F.explode(F.array(*roles)).alias("role")).where("party_id <> ''").distinct()
+
+    def as_role(*names: str) -> list[Column]:
+        return [F.lit(name) for name in names]
+
+    buyers = keyed.join(bureau, keyed["req_header_col1"] == bureau["b_code"])
+    tag = F.col("subcontractor_tag")
+    subcontractors = mentions(payments.where("vendor_type = 'Subcontractor'"), "contract_number", "compliance_identifier",
+                              "business_name", tag).unionByName(
+        mentions(task_orders.where("prime_sub = 'Sub'"), "contract_number", "subcontractor_id", "contractor_name", tag))
+    quoted = quotes.withColumnRenamed("requisition_number", "req_nbr").join(keyed.select("req_nbr"), "req_nbr", "left_semi")
+    found = (mentions(buyers, "req_nbr", "b_scheme", "b_description", *as_role("buyer", "payer", "procuringEntity"))
+             .unionByName(mentions(keyed, "req_nbr", "vendor_id", "vendor_name", *as_role("payee", "supplier", "tenderer")))
+             .unionByName(mentions(quoted, "req_nbr", "tenderer_id", "vendor_name", *as_role("tenderer")))
+             .unionByName(subcontractors.join(links, F.col("contract_number") == F.col("_cn"))
+                          .select("req_nbr", "party_id", "name", "role")))
+    return found.groupBy("req_nbr", "party_id").agg(*[
+        F.array_sort(F.collect_set(F.nullif(column, F.lit("")))).alias(name)
+        for column, name in (("name", "names"), ("role", "roles"))])
+
+
+def purchase_release_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every organisation of a requisition once, with all its names and roles."""
+    return release_parties(*tables(spark, tables_dir, "projects", "lookups", "quotes", "payments", "task_orders"))
+
+
 def contract_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per contract number, the rows each purchasing system holds and whether a project owns it."""
     projects, contracts, payments, task_orders, po_lines = tables(

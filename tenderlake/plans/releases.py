@@ -3,13 +3,11 @@ release packages.
 
 The outline view multiplies a project's children (contracts x payments x order lines x task
 orders x tenderers); one hot contract makes that product tens of millions of rows per release.
-Here each child is instead reduced to one array per contract number (members unique by id),
-joined to the (requisition, contract number) links and gathered per requisition. The cost
-follows the sum of the children, so no release needs to be left out. A requisition with more
-than ``max_members`` members of one kind is published as several releases of the same ocid,
-split by a hash of the member id, so neither a document nor a task grows with the hottest
-contract. Scalars on which the project rows of one requisition disagree take their first
-non-empty value in value order.
+Here each child is instead joined to the (requisition, contract number) links on its own and
+gathered per requisition, so the cost follows the sum of the children and no record is left out.
+An order line belongs to a requisition whose contract number is its outline agreement or its
+purchasing document. Of several project rows of one requisition, the one with the most filled
+fields describes the tender.
 
 Direct purchases (order documents of no project) become releases keyed by document.
 """
@@ -17,6 +15,8 @@ Direct purchases (order documents of no project) become releases keyed by docume
 from __future__ import annotations
 
 import datetime as _dt
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,75 +26,109 @@ from tenderlake.operators.packaging import package_documents, write_packages
 from tenderlake.plans import purchases as P
 from tenderlake.session import job_dir, materialize
 
-# Publication metadata of purchasing release packages: OCDS version and data licence.
+# Publication metadata of purchasing release packages: OCDS version, data licence and policy.
 PURCHASE_PUBLISHER = "City purchasing office"
 PURCHASE_PACKAGE_URI = "urn:tenderlake:purchase-packages"
+PURCHASE_PUBLICATION_POLICY = "urn:tenderlake:publication-policy"
 PURCHASE_PACKAGE_EXTRA = {
     "version": "1.1",
     "license": "https://opendatacommons.org/licenses/pddl/1-0/",
 }
+HEADER_FIELDS = [
+    "language", "bid_number", "short_desc", "req_header_col5", "current_header_status", "procurement_method",
+    "req_header_col12", "type_code", "po_type_code", "bid_in_progress_date", "bid_opened_date",
+    "b_description", "b_scheme", "m_description"]
 
 
-def _first_filled(col: str) -> Column:
-    return F.min(F.nullif(F.col(col), F.lit("")))
+def blank_to_null(df: DataFrame) -> DataFrame:
+    """Empty text means missing in the purchasing reports."""
+    return df.select(*[F.nullif(c, F.lit("")).alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes])
 
 
-# Most members of one kind (purchase orders, transactions, ...) that one release document holds.
-MAX_MEMBERS = 10_000
+def some(**fields: Column | str) -> Column:
+    """A struct of the given fields, null when all of them are."""
+    columns = {name: F.col(c) if isinstance(c, str) else c for name, c in fields.items()}
+    filled = reduce(operator.or_, [c.isNotNull() for c in columns.values()])
+    return F.when(filled, F.struct(*[c.alias(name) for name, c in columns.items()]))
 
 
-def _members_via_contract(links: DataFrame, child: DataFrame, child_key: str, member: Column) -> DataFrame:
-    """(req_nbr, _id, _m): child members reduced to one per (contract number, member id), joined
-    to the requisition links and made unique by id per requisition."""
-    per_contract = child.where(F.col(child_key).isNotNull()).select(
-        F.col(child_key).alias("_cn"), member.alias("_m")).where(F.col("_m.id").isNotNull())
-    per_contract = per_contract.groupBy("_cn", F.col("_m.id").alias("_id")).agg(F.min("_m").alias("_m"))
-    joined = links.join(per_contract, "_cn")
-    return joined.groupBy("req_nbr", "_id").agg(F.min("_m").alias("_m"))
+def row_digest(df: DataFrame) -> Column:
+    return F.md5(F.to_json(F.struct(*df.columns)))
 
 
-def _members(df: DataFrame, key: str, member: Column) -> DataFrame:
-    members = df.select(F.col(key).alias("req_nbr"), member.alias("_m")).where(F.col("_m.id").isNotNull())
-    return members.groupBy("req_nbr", F.col("_m.id").alias("_id")).agg(F.min("_m").alias("_m"))
+def gathered(members: DataFrame, name: str) -> DataFrame:
+    """(req_nbr, name): the members ``_m`` of every requisition as an array sorted by id. Different
+    members with one id are told apart by a number after it."""
+    nth = F.row_number().over(Window.partitionBy("req_nbr", "_m.id").orderBy("_m"))
+    own_id = F.when(F.col("_nth") > 1, F.concat_ws("-", "_m.id", "_nth")).otherwise(F.col("_m.id"))
+    numbered = members.withColumn("_nth", nth).select("req_nbr", F.col("_m").withField("id", own_id).alias("_m"))
+    return numbered.groupBy("req_nbr").agg(F.array_sort(F.collect_list("_m")).alias(name))
 
 
-def _parted(members: DataFrame, name: str, max_members: int) -> DataFrame:
-    """(req_nbr, part, name): members gathered per requisition into arrays sorted by id. A
-    requisition with more than ``max_members`` members is split by a hash of the member id into
-    enough parts that each holds about ``max_members``, so no array and no task grows with the
-    hottest requisition."""
-    counts = members.groupBy("req_nbr").agg(F.count(F.lit(1)).alias("_n"))
-    parts = F.ceil(F.col("_n") / F.lit(max_members))
-    tagged = members.join(counts, "req_nbr").withColumn(
-        "part", F.when(F.col("_n") <= F.lit(max_members), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64("_id"), parts)).cast("long"))
-    return tagged.groupBy("req_nbr", "part").agg(F.array_sort(F.collect_list("_m")).alias(name))
+def via_contract(links: DataFrame, child: DataFrame, key: str, member: Column) -> DataFrame:
+    """(req_nbr, _m): the different rows of ``child`` that each requisition's contracts own."""
+    return child.distinct().select(F.col(key).alias("_cn"), member.alias("_m")).join(links, "_cn").drop("_cn")
+
+
+def with_order_id(po_lines: DataFrame) -> DataFrame:
+    """PO lines with ``order_id``: their document, or for a line without one an id of its own."""
+    own = F.concat(F.lit("line-"), row_digest(po_lines))
+    return po_lines.withColumn("order_id", F.coalesce("purchasing_document", own))
+
+
+def orders(lines: DataFrame, owner: str) -> DataFrame:
+    """(owner, _m): order documents with their totals and items. ``lines`` holds ``order_id``.
+    Repeated lines are one item but count towards the totals."""
+    item = F.struct(
+        F.col("item").alias("id"), F.col("short_text").alias("description"), F.col("order_quantity").alias("quantity"),
+        some(name=F.col("order_unit"), value=some(amount="unit_amount", currency="currency")).alias("unit"),
+        some(id="material_group").alias("classification"),
+        some(id="milestone_id", type="milestone_type").alias("milestone"),
+        F.col("invoicing_status").alias("invoicingStatus"), F.col("outline_agreement").alias("outlineAgreement"),
+        F.col("created_on").alias("dateCreated"), F.col("delivery_date").alias("deliveryDate"),
+        F.col("gross_order_value").alias("grossValue"), F.col("total_invoiced").alias("invoicedValue"))
+    items = lines.groupBy(owner, "order_id", item.alias("item")).agg(F.count(F.lit(1)).alias("n"))
+    documents = items.groupBy(owner, "order_id").agg(
+        F.min("item.dateCreated").alias("created"), F.max("item.deliveryDate").alias("delivered"),
+        F.sum("n").alias("lines"), F.sum(F.col("item.grossValue") * F.col("n")).cast(P.TOTAL).alias("amount"),
+        F.array_sort(F.collect_list("item")).alias("items"))
+    return documents.select(owner, F.struct(
+        F.col("order_id").alias("id"), F.col("created").alias("dateCreated"), F.col("delivered").alias("deliveryDate"),
+        F.col("lines").alias("numberOfLines"), some(amount="amount").alias("value"), F.col("items")).alias("_m"))
+
+
+def requisition_orders(links: DataFrame, po_lines: DataFrame) -> DataFrame:
+    """(req_nbr, _m): the orders of each requisition. A line that two of its contract numbers own
+    counts once."""
+    lines = with_order_id(po_lines)
+    by_outline = lines.join(links, lines["outline_agreement"] == links["_cn"]).drop("_cn")
+    # The outline agreement's own requisitions have the line already.
+    has_it = links.select(F.col("req_nbr").alias("_r"), F.col("_cn").alias("_o"))
+    by_document = lines.join(links, lines["purchasing_document"] == links["_cn"]).drop("_cn")
+    by_document = by_document.join(has_it, (F.col("req_nbr") == F.col("_r")) & (F.col("outline_agreement") == F.col("_o")),
+                                   "left_anti")
+    return orders(by_outline.unionByName(by_document), "req_nbr")
 
 
 def requisition_releases(projects: DataFrame, contracts: DataFrame, po_lines: DataFrame,
                          payments: DataFrame, task_orders: DataFrame, quotes: DataFrame,
-                         lookups: DataFrame, as_of: _dt.date | str | None = None,
-                         max_members: int = MAX_MEMBERS) -> DataFrame:
-    """Nested releases of every requisition: ``release_key`` and ``release``. A requisition is
-    one release unless it has more than ``max_members`` members of one kind; then the extra
-    parts are further releases of the same ocid (ids ``<req>-<part>``), which an OCDS record
-    merges back by member id."""
+                         lookups: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+    """One nested release per requisition: ``release_key`` and ``release``."""
     as_of_col = P.as_of_column(as_of)
+    parties = P.release_parties(projects, lookups, quotes, payments, task_orders)
+    projects, contracts, po_lines, payments, task_orders, quotes = map(
+        blank_to_null, (projects, contracts, po_lines, payments, task_orders, quotes))
     keyed = projects.where(F.col("req_nbr").isNotNull())
     # Contract start per contract number, for the as-of status.
     starts = contracts.groupBy(F.col("purchasing_document").alias("_cn")).agg(
         F.min(iso_date_prefix("validity_per_start")).alias("_start"))
     rows = P.with_project_dimensions(keyed, lookups)
     rows = rows.join(starts, rows["alternate_id_1"] == starts["_cn"], "left")
-    rows = rows.withColumn("_complete", (iso_date_prefix("po_in_progress_date") < as_of_col)
-                           | (F.col("_start") < as_of_col))
+    complete = (iso_date_prefix("po_in_progress_date") < as_of_col) | (F.col("_start") < as_of_col)
+    filled = reduce(operator.add, [F.col(c).isNotNull().cast("int") for c in HEADER_FIELDS])
     header = rows.groupBy("req_nbr").agg(
-        F.max(F.coalesce("_complete", F.lit(False))).alias("_complete"),
-        *[_first_filled(c).alias(c) for c in [
-            "language", "currency", "bid_number", "short_desc", "req_header_col5", "current_header_status",
-            "procurement_method", "req_header_col12", "type_code", "po_type_code", "po_header_col17",
-            "bid_in_progress_date", "bid_opened_date", "vendor_id", "vendor_name", "department",
-            "b_title", "b_description", "b_scheme", "m_title", "m_description"]])
+        F.max(F.coalesce(complete, F.lit(False))).alias("_complete"),
+        F.max(F.struct(filled.alias("_filled"), *HEADER_FIELDS)).alias("_row")).select("req_nbr", "_complete", "_row.*")
     header = header.withColumn("stored_status", F.when(F.col("_complete"), F.lit("complete"))
                                .otherwise(F.col("current_header_status")))
     header = P.translate(header, lookups, "stored_status", "/tender/status", "tender_status")
@@ -104,108 +138,88 @@ def requisition_releases(projects: DataFrame, contracts: DataFrame, po_lines: Da
 
     links = keyed.where(F.col("alternate_id_1").isNotNull()).select(
         "req_nbr", F.col("alternate_id_1").alias("_cn")).distinct()
+    # Repeated listings of a contract item are one contract.
+    contracts = contracts.groupBy("purchasing_document", "item").agg(
+        F.min(F.struct(*[c for c in contracts.columns if c not in ("purchasing_document", "item")])).alias("_c")
+    ).select("purchasing_document", "item", "_c.*")
     milestones = P.milestone_codes(contracts, lookups).where(F.col("code").isNotNull()).groupBy(
         "purchasing_document", "item").agg(F.array_sort(F.collect_list(F.struct(
             F.col("position").alias("position"), F.col("code").alias("code"),
             F.col("ms_title").alias("title"), F.col("ms_description").alias("description")))).alias("milestones"))
     contract_rows = contracts.join(milestones, ["purchasing_document", "item"], "left")
     contract_id = F.concat_ws("-", "purchasing_document", "item")
-    value = F.struct(F.col("full_contract_amount").alias("amount"),
-                     F.col("original_con_amt_currency").alias("currency"))
+    value = some(amount="full_contract_amount", currency="original_con_amt_currency")
+    supplier = some(id="supplier", name="vendor_name")
     award = F.struct(contract_id.alias("id"), F.col("contract_status").alias("status"),
                      F.col("validity_per_start").alias("date"),
-                     F.array(F.struct(F.col("supplier").alias("id"), F.col("vendor_name").alias("name"))).alias("suppliers"),
-                     value.alias("value"))
+                     F.when(supplier.isNotNull(), F.array(supplier)).alias("suppliers"), value.alias("value"))
     contract = F.struct(contract_id.alias("id"), contract_id.alias("awardID"), F.col("contract_status").alias("status"),
                         F.col("description").alias("description"),
-                        F.struct(F.col("validity_per_start").alias("startDate"),
-                                 F.col("validity_period_end").alias("endDate")).alias("period"),
+                        some(startDate="validity_per_start", endDate="validity_period_end").alias("period"),
                         value.alias("value"), F.col("milestones").alias("milestones"))
-    order_docs = po_lines.where(F.col("outline_agreement").isNotNull()).groupBy(
-        "outline_agreement", "purchasing_document").agg(
-        F.min("created_on").alias("created"), F.max("delivery_date").alias("delivered"),
-        F.sum("gross_order_value").cast(P.TOTAL).alias("amount"), F.count(F.lit(1)).alias("lines"))
-    order = F.struct(F.col("purchasing_document").alias("id"), F.col("created").alias("dateCreated"),
-                     F.col("delivered").alias("deliveryDate"), F.col("lines").alias("numberOfLines"),
-                     F.struct(F.col("amount").alias("amount")).alias("value"))
-    transaction = F.struct(P.observation_key("observation_id", "date_paid").alias("id"),
-                           F.col("date_paid").alias("date"),
-                           F.struct(F.col("amount_paid").alias("amount"), F.col("currency").alias("currency")).alias("value"),
-                           F.struct(F.col("business_name").alias("name")).alias("payee"),
-                           P.subcontractor_tag("vendor_type", "Subcontractor", "subcontractor_tag").alias("subcontractorTag"))
-    task_order = F.struct(F.col("to_number").alias("id"), F.col("to_name").alias("title"),
-                          F.col("contractor_name").alias("contractor"),
-                          F.struct(F.col("amount").alias("amount"), F.col("currency").alias("currency")).alias("value"),
-                          F.struct(F.col("start_date").alias("startDate"), F.col("end_date").alias("endDate")).alias("period"),
-                          P.subcontractor_tag("prime_sub", "Sub", "subcontractor_tag").alias("subcontractorTag"))
-    tenderer = F.struct(F.col("tenderer_id").alias("id"), F.col("vendor_name").alias("name"),
-                        F.struct(F.col("estimate_amount").alias("amount"),
-                                 F.col("estimate_amount_currency").alias("currency")).alias("estimate"))
+    transaction = F.struct(
+        F.coalesce(P.observation_key("observation_id", "date_paid"), "observation_id").alias("id"),
+        F.col("date_paid").alias("date"), some(amount="amount_paid", currency="currency").alias("value"),
+        some(id="compliance_identifier", name="business_name").alias("payee"),
+        F.nullif(P.subcontractor_tag("vendor_type", "Subcontractor", "subcontractor_tag"), F.lit("")).alias("subcontractorTag"))
+    task_order = F.struct(
+        F.col("to_number").alias("id"), F.col("to_name").alias("title"), F.col("contractor_name").alias("contractor"),
+        some(amount="amount", currency="currency").alias("value"),
+        some(startDate="start_date", endDate="end_date").alias("period"),
+        F.nullif(P.subcontractor_tag("prime_sub", "Sub", "subcontractor_tag"), F.lit("")).alias("subcontractorTag"))
+    tenderer = F.struct(
+        F.coalesce("tenderer_id", "vendor_nbr", "quote_number").alias("id"), F.col("vendor_name").alias("name"),
+        some(amount="estimate_amount", currency="estimate_amount_currency").alias("estimate"))
+    party = F.struct(F.col("party_id").alias("id"), F.get("names", F.lit(0)).alias("name"),
+                     F.col("roles").alias("roles"))
+    quoted = P.first_quotes(quotes).where(F.col("requisition_number").isNotNull())
     arrays = [
-        _parted(_members_via_contract(links, contract_rows, "purchasing_document", award), "awards", max_members),
-        _parted(_members_via_contract(links, contract_rows, "purchasing_document", contract), "contracts", max_members),
-        _parted(_members_via_contract(links, order_docs, "outline_agreement", order), "purchaseOrders", max_members),
-        _parted(_members_via_contract(links, payments, "contract_number", transaction), "transactions", max_members),
-        _parted(_members_via_contract(links, task_orders, "contract_number", task_order), "taskOrders", max_members),
-        _parted(_members(P.first_quotes(quotes).where(F.col("requisition_number").isNotNull()),
-                         "requisition_number", tenderer), "tenderers", max_members),
+        gathered(parties.select("req_nbr", party.alias("_m")), "parties"),
+        gathered(via_contract(links, contract_rows, "purchasing_document", award), "awards"),
+        gathered(via_contract(links, contract_rows, "purchasing_document", contract), "contracts"),
+        gathered(requisition_orders(links, po_lines), "purchaseOrders"),
+        gathered(via_contract(links, payments, "contract_number", transaction), "transactions"),
+        gathered(via_contract(links, task_orders, "contract_number", task_order), "taskOrders"),
+        gathered(quoted.select(F.col("requisition_number").alias("req_nbr"), tenderer.alias("_m")), "tenderers"),
     ]
-    # One release document per (requisition, part); part 0 always exists and carries the header.
-    keys = header.select("req_nbr", F.lit(0).cast("long").alias("part"))
+    out = header
     for a in arrays:
-        keys = keys.unionByName(a.select("req_nbr", "part"))
-    out = keys.distinct().join(header.withColumn("part", F.lit(0).cast("long")), ["req_nbr", "part"], "left")
-    for a in arrays:
-        out = out.join(a, ["req_nbr", "part"], "left")
-
-    def nonempty(name: str) -> Column:
-        return F.when(F.size(F.col(name)) > 0, F.col(name))
+        out = out.join(a, "req_nbr", "left")
 
-    tags = F.array_compact(F.array(F.lit("tender"), F.when(F.size("awards") > 0, F.lit("award")),
-                                   F.when(F.size("contracts") > 0, F.lit("contract"))))
-    release_id = F.when(F.col("part") == 0, F.col("req_nbr")).otherwise(
-        F.concat_ws("-", F.col("req_nbr"), F.col("part").cast("string")))
+    tags = F.array_compact(F.array(F.lit("tender"), F.when(F.col("awards").isNotNull(), F.lit("award")),
+                                   F.when(F.col("contracts").isNotNull(), F.lit("contract"))))
+    method = F.nullif(P.submission_method("procurement_method"), F.lit(""))
     release = F.struct(
         prefixed(P.PURCHASE_OCID_PREFIX, "req_nbr").alias("ocid"),
-        release_id.alias("id"),
+        F.col("req_nbr").alias("id"),
         F.lit("tender").alias("initiationType"),
         tags.alias("tag"),
         F.col("language").alias("language"),
-        F.when(F.col("b_scheme").isNotNull() | F.col("b_description").isNotNull(),
-               F.struct(F.col("b_scheme").alias("id"), F.col("b_description").alias("name"))).alias("buyer"),
+        F.col("parties").alias("parties"),
+        some(id="b_scheme", name="b_description").alias("buyer"),
         F.struct(
             F.col("bid_number").alias("id"), F.col("short_desc").alias("title"),
             F.col("req_header_col5").alias("description"), F.col("tender_status").alias("status"),
             F.col("method_code").alias("procurementMethod"),
             F.col("m_description").alias("procurementMethodDetails"),
             F.col("category_code").alias("mainProcurementCategory"),
-            first_filled("type_code", "po_type_code").alias("awardCriteria"),
-            F.array(P.submission_method("procurement_method")).alias("submissionMethod"),
-            F.struct(F.col("bid_in_progress_date").alias("startDate"),
-                     F.col("bid_opened_date").alias("endDate")).alias("tenderPeriod"),
-            nonempty("tenderers").alias("tenderers")).alias("tender"),
-        nonempty("awards").alias("awards"),
-        nonempty("contracts").alias("contracts"),
-        nonempty("purchaseOrders").alias("purchaseOrders"),
-        nonempty("transactions").alias("transactions"),
-        nonempty("taskOrders").alias("taskOrders"))
-    return out.select(release_id.alias("release_key"), release.alias("release"))
+            F.nullif(first_filled("type_code", "po_type_code"), F.lit("")).alias("awardCriteria"),
+            F.when(method.isNotNull(), F.array(method)).alias("submissionMethod"),
+            some(startDate="bid_in_progress_date", endDate="bid_opened_date").alias("tenderPeriod"),
+            F.col("tenderers").alias("tenderers")).alias("tender"),
+        *[F.col(name) for name in ("awards", "contracts", "purchaseOrders", "transactions", "taskOrders")])
+    return out.select(F.col("req_nbr").alias("release_key"), release.alias("release"))
 
 
 def direct_releases(po_lines: DataFrame, projects: DataFrame) -> DataFrame:
-    """One release per direct purchasing document, with its order lines' totals."""
-    lines = P.direct_lines(po_lines.where(F.col("purchasing_document").isNotNull()), projects)
-    totals = P.document_totals(lines)
-    items = P.sorted_values(lines, "purchasing_document", "item", "items")
-    docs = totals.join(items, "purchasing_document", "left")
+    """One release per direct purchasing document, with its order lines and their totals."""
+    documents = orders(with_order_id(blank_to_null(P.direct_lines(po_lines, projects))).withColumn(
+        "release_key", F.col("order_id")), "release_key")
     release = F.struct(
-        prefixed(P.PURCHASE_OCID_PREFIX, "purchasing_document").alias("ocid"),
-        F.col("purchasing_document").alias("id"), F.lit("tender").alias("initiationType"),
-        F.array(F.lit("tender"), F.lit("award")).alias("tag"),
-        F.array(F.struct(F.col("purchasing_document").alias("id"), F.col("min_created_on").alias("dateCreated"),
-                         F.col("max_delivery_date").alias("deliveryDate"), F.col("items").alias("items"),
-                         F.struct(F.col("full_orders_amount").alias("amount")).alias("value"))).alias("purchaseOrders"))
-    return docs.select(F.col("purchasing_document").alias("release_key"), F.to_json(release).alias("release_json"))
+        prefixed(P.PURCHASE_OCID_PREFIX, "release_key").alias("ocid"),
+        F.col("release_key").alias("id"), F.lit("tender").alias("initiationType"),
+        F.array(F.lit("tender")).alias("tag"), F.array("_m").alias("purchaseOrders"))
+    return documents.select("release_key", F.to_json(release).alias("release_json"))
 
 
 def hash_chunks(releases: DataFrame, key: str, max_releases: int) -> DataFrame:
@@ -222,14 +236,13 @@ def hash_chunks(releases: DataFrame, key: str, max_releases: int) -> DataFrame:
 def purchase_release_packages(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               max_releases: int = 10000, as_of: _dt.date | str | None = None,
                               published_on: _dt.date | str | None = None,
-                              max_members: int = MAX_MEMBERS) -> DataFrame:
+                              publication_policy: str = PURCHASE_PUBLICATION_POLICY) -> DataFrame:
     """Fold every requisition (and every direct purchase document) into one release, package
     them with publication metadata and write the packages as JSON documents to a folder.
     Returns the written documents."""
     projects, contracts, po_lines, payments, task_orders, quotes, lookups = P.tables(
         spark, tables_dir, "projects", "contracts", "po_lines", "payments", "task_orders", "quotes", "lookups")
-    reqs = requisition_releases(projects, contracts, po_lines, payments, task_orders, quotes, lookups, as_of,
-                                max_members)
+    reqs = requisition_releases(projects, contracts, po_lines, payments, task_orders, quotes, lookups, as_of)
     releases = reqs.select("release_key", F.to_json("release").alias("release_json")).unionByName(
         direct_releases(po_lines, projects))
     # Assembled once and stored: sizing the chunks counts the releases, packaging reads them.
@@ -240,7 +253,7 @@ def purchase_release_packages(spark: SparkSession, tables_dir: str, out_dir: str
     meta = {"uri": PURCHASE_PACKAGE_URI, "publisher": PURCHASE_PUBLISHER, "published_date": published,
             "extensions": []}
     packages = package_documents(chunked, "bucket", "ordinal", max_releases, meta, release="release_json",
-                                 extra=PURCHASE_PACKAGE_EXTRA, json_releases=True)
+                                 extra=PURCHASE_PACKAGE_EXTRA | {"publicationPolicy": publication_policy}, json_releases=True)
     target = out_dir or job_dir(spark, "purchase_release_packages")
     write_packages(packages, target, "bucket")
     return spark.read.text(target).withColumnRenamed("value", "document")

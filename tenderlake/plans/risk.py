@@ -208,7 +208,7 @@ def indicator_values_long(spark: SparkSession, tables_dir: str, whitelist: list[
     catalogue = read_table(spark, tables_dir, "indicators")
     long = values_long(values, kept_slugs(catalogue, whitelist))
     target = out_dir or job_dir(spark, "indicator_values")
-    (long.repartition("period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (long.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("period").parquet(target))
     return spark.read.parquet(target).select("geo_code", "period", "slug", "value")
 
@@ -249,7 +249,7 @@ def risk_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     geography_tree(geo).write.mode("overwrite").parquet(f"{target}/geography")
     shapes(geo).write.mode("overwrite").parquet(f"{target}/shapes")
     indicator_hierarchy(catalogue, whitelist).write.mode("overwrite").parquet(f"{target}/indicators")
-    (values_long(values, kept_slugs(catalogue, whitelist)).repartition("period").write.mode("overwrite")
+    (values_long(values, kept_slugs(catalogue, whitelist)).hint("rebalance", "period").write.mode("overwrite")
      .partitionBy("period").parquet(f"{target}/values"))
     parts = [spark.read.parquet(f"{target}/{t}").select(F.lit(t).alias("table_name"))
              for t in ["geography", "shapes", "indicators", "values"]]

@@ -104,14 +104,17 @@ def compact(spark: SparkSession, state_dir: str, every: int = COMPACT_EVERY) ->
 
 
 def run_totals_stream(spark: SparkSession, source_dir: str, glob: str, state_dir: str,
-                      max_files_per_trigger: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
+                      max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process every line file of ``source_dir`` matching ``glob`` that the checkpoint under
-    ``state_dir`` has not seen yet, then return the current totals."""
+    ``state_dir`` has not seen yet, then return the current totals. All waiting files form one
+    batch unless ``max_files_per_trigger`` asks for smaller ones."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
-    lines = (spark.readStream.schema(schema).option("pathGlobFilter", glob)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.parquet(source_dir)
     changes_dir = f"{state_dir}/changes"
     query = (totals_stream(lines).writeStream.outputMode("update")
              .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -129,4 +132,7 @@ def po_totals_stream(spark: SparkSession, tables_dir: str, state_dir: str | None
     if state_dir is None:
         key = hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()
         state_dir = f"{shared_dir(spark)}/tenderlake/po_totals_stream/{key}"
-    return run_totals_stream(spark, tables_dir, "po_lines.parquet", state_dir)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/po_lines.parquet")
+    in_parts = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    source, glob = (path.toString(), "*.parquet") if in_parts else (tables_dir, path.getName())
+    return run_totals_stream(spark, source, glob, state_dir)

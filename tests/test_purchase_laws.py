@@ -157,48 +157,63 @@ def test_exclude_keys_drops_blocked_and_null_keys(spark):
     assert sorted(r.k for r in P.exclude_keys(df, "k", keys).collect()) == ["b"]
 
 
-def test_hot_release_splits_into_bounded_parts(spark, tmp_path):
-    projects, contracts, payments, po_lines, task_orders, quotes = _fanout_tables(spark)
-    path = str(tmp_path)
-    for name, df in [("projects", projects), ("contracts", contracts), ("payments", payments),
-                     ("po_lines", po_lines), ("task_orders", task_orders), ("quotes", quotes),
-                     ("lookups", lookups(spark, []))]:
-        df.write.parquet(f"{path}/{name}.parquet")
+def test_every_order_line_and_payment_is_in_its_releases(spark, tmp_path):
+    rows = {
+        "projects": [{"req_nbr": "r1", "alternate_id_1": "30000001", "bid_number": "b", "req_header_col1": "X"},
+                     {"req_nbr": "r1", "alternate_id_1": "30000002"},
+                     {"req_nbr": "r2", "alternate_id_1": "30000002", "procurement_method": "open"}],
+        "contracts": [{"purchasing_document": "30000001", "item": "1", "releases_to_dte": "CA AT"}] * 2,
+        # A release order of both contracts, a repeated line, a contract that is an order itself and
+        # a line without a document.
+        "po_lines": [{"purchasing_document": "30000002", "item": "1", "outline_agreement": "30000001", "gross_order_value": Decimal("5.00")}]
+        + [{"purchasing_document": "30000002", "item": "2", "gross_order_value": Decimal("7.00")}] * 2
+        + [{"item": "3", "outline_agreement": "30000001", "gross_order_value": Decimal("1.00")}],
+        "payments": [{"observation_id": "o", "contract_number": "30000001", "amount_paid": Decimal(n)} for n in (1, 2)],
+        "task_orders": [], "quotes": [{"quote_number": "q", "requisition_number": "r2", "tenderer_id": None}],
+    }
+    for name, given in rows.items():
+        table(spark, name, given).write.parquet(f"{tmp_path}/{name}.parquet")
+    lookups(spark, [{"list_name": "bureau", "code": "X", "scheme": "B1", "description": "Bureau"}]).write.parquet(
+        f"{tmp_path}/lookups.parquet")
     docs = [json.loads(r.document) for r in
-            R.purchase_release_packages(spark, path, out_dir=tempfile.mkdtemp(prefix="run-"), max_members=2,
+            R.purchase_release_packages(spark, str(tmp_path), out_dir=tempfile.mkdtemp(prefix="run-"),
                                         published_on="2024-01-02").collect()]
-    parts = [r for d in docs for r in d["releases"] if r["ocid"] == "ocds-ptecst-r1"]
-    assert "tender" in next(r for r in parts if r["id"] == "r1")
-    orders = sorted(o["id"] for r in parts for o in r.get("purchaseOrders", []))
-    assert orders == ["450", "451", "452", "453"]
-    transactions = sorted(t["id"] for r in parts for t in r.get("transactions", []))
-    assert transactions == ["o02020-01-01", "o12020-01-02", "o22020-01-03"]
-    assert len({r["id"] for r in parts}) == len(parts) > 1
+    assert all(d["publicationPolicy"] for d in docs)
+    found = [r for d in docs for r in d["releases"]]
+    releases = {r["id"]: r for r in found}
+    assert len(found) == len(releases)
+
+    def lines(release):
+        return sorted((o["numberOfLines"], o["value"]["amount"], [i["id"] for i in o["items"]])
+                      for o in release["purchaseOrders"])
+
+    assert lines(releases["r1"]) == [(1, 1.0, ["3"]), (3, 19.0, ["1", "2"])]
+    assert lines(releases["r2"]) == [(3, 19.0, ["1", "2"])]
+    assert [(t["id"], t["value"]["amount"]) for t in releases["r1"]["transactions"]] == [("o", 1), ("o-2", 2)]
+    assert [m["code"] for m in releases["r1"]["contracts"][0]["milestones"]] == ["CA", "AT"]
+    assert releases["r1"]["parties"] == [{"id": "B1", "name": "Bureau", "roles": ["buyer", "payer", "procuringEntity"]}]
+    assert releases["r2"]["tender"] == {"procurementMethod": "open", "submissionMethod": ["electronicSubmission"],
+                                        "tenderers": [{"id": "q"}]}
+    # The line without a document is a direct purchase as well.
+    assert [r for r in releases if r not in ("r1", "r2")] == [releases["r1"]["purchaseOrders"][-1]["id"]]
 
 
 def test_release_packages_agree_with_release_arrays(spark, sf001):
     docs = [json.loads(r.document) for r in
             R.purchase_release_packages(spark, sf001, out_dir=tempfile.mkdtemp(prefix="run-"),
                                         published_on="2024-01-02").collect()]
-    releases = {}
-    for d in docs:
-        for r in d["releases"]:
-            key = r["ocid"][len("ocds-ptecst-"):]
-            releases.setdefault(key, []).append(r)
+    releases = {r["id"]: r for d in docs for r in d["releases"]}
     arrays = {r.req_nbr: r for r in P.purchase_release_arrays(spark, sf001).collect()}
     direct = {r.purchasing_document for r in P.direct_purchase_releases(spark, sf001).collect()}
-    assert set(releases) == set(arrays) | direct
+    assert {key for key in releases if not key.startswith("line-")} == set(arrays) | direct
 
-    def ids(parts, kind, nested=None):
-        out = set()
-        for part in parts:
-            members = (part.get(nested) or {}).get(kind) if nested else part.get(kind)
-            out |= {m["id"] for m in members or []}
-        return sorted(out)
+    def ids(members):
+        return {m["id"] for m in members or []}
 
     for req, row in arrays.items():
-        parts = releases[req]
-        assert ids(parts, "purchaseOrders") == row.po_documents
-        assert ids(parts, "transactions") == row.observation_keys
-        assert ids(parts, "taskOrders") == row.task_orders
-        assert ids(parts, "tenderers", "tender") == row.tenderers
+        release = releases[req]
+        # Releases also hold records that lack a part of their usual id.
+        assert ids(release.get("purchaseOrders")) >= set(row.po_documents)
+        assert ids(release.get("transactions")) >= set(row.observation_keys)
+        assert ids(release.get("taskOrders")) == set(row.task_orders)
+        assert ids(release["tender"].get("tenderers")) >= set(row.tenderers)

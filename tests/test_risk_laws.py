@@ -7,7 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tenderlake.operators.geometry import douglas_peucker
+from tenderlake.operators.geometry import douglas_peucker, snap_to_grid
 from tenderlake.plans import risk
 from tenderlake.sources.tables import read_table
 
@@ -101,3 +101,10 @@ def test_values_csv_reads_back_the_table(spark, sf001, tmp_path):
     slugs = [c.replace("_", "-") for c in values.columns[2:]]
     back = risk.read_values_csv(spark, str(tmp_path / "values"), slugs)
     assert same_rows(values, back.select(*values.columns))
+
+
+def test_snapping_drops_only_points_equal_to_the_one_before(spark):
+    ring = [[0.0, 0.0], [0.4, 0.1], [2.2, 0.0], [0.1, 0.0], [0.0, 0.0]]
+    rows = spark.createDataFrame([(ring,), ([],), (None,)], "points array<array<double>>")
+    got = [r.snapped for r in rows.select(snap_to_grid(F.col("points"), 1.0).alias("snapped")).collect()]
+    assert got == [[[0.0, 0.0], [2.0, 0.0], [0.0, 0.0]], [], None]
