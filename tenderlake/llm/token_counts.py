@@ -52,18 +52,23 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def piece_counts(words: DataFrame, tokenizer_json: str) -> DataFrame:
-    """The number of tokens, without added special ones, of each ``word``."""
+def piece_counts(places: DataFrame, tokenizer_json: str) -> DataFrame:
+    """The number of tokens, without added special ones, of the ``word`` at each ``place`` of a
+    ``block``. Equal words come together, and each is tokenised once for all the blocks that hold it
+    (again where a batch ends among them)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            coded = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
-            yield pa.record_batch([batch["word"], pa.array([len(c) for c in coded], pa.int32())], ["word", "pieces"])
+            words = batch["word"].dictionary_encode()
+            coded = tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
+            pieces = pa.array([len(c) for c in coded], pa.int32()).take(words.indices)
+            yield pa.record_batch([batch["block"], batch["place"], pieces], ["block", "place", "pieces"])
 
-    return words.mapInArrow(count, "word string, pieces int")
+    return (places.repartition("word").sortWithinPartitions("word")
+            .mapInArrow(count, "block long, place int, pieces int"))
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -77,8 +82,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         tokenizer_json = file.read()
     blocks = materialize(word_blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))), "word_blocks")
     places = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    counted = piece_counts(places.select("word").distinct(), tokenizer_json)
-    by_block = (places.join(counted, "word").groupBy("block")
+    by_block = (piece_counts(places, tokenizer_json).groupBy("block")
                 .agg(F.collect_list(F.struct("place", "pieces")).alias("counts")))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
