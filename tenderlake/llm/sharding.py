@@ -2,9 +2,9 @@
 
 Multi-way Karmarkar-Karp differencing: a partial partition holds one sum per shard. The two
 partial partitions with the largest spread are combined, the largest sum of one with the smallest
-of the other, until one is left. Groups of copies are dealt into buckets of bounded size; each
-bucket is differenced in a task of its own, and the buckets' sums, a few numbers each, are then
-differenced in the same way.
+of the other, until one is left. Groups of copies are dealt into buckets of bounded size, each
+differenced in a task of its own. Groups too large for a bucket to even out are placed before; every
+bucket then starts from its part of the shards' loads and fills up what these left uneven.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from tenderlake.llm.batches import runs
 from tenderlake.llm.numbering import numbered
 from tenderlake.session import materialize
 
-BUCKET_GROUPS = 50_000
+BUCKET_GROUPS = 10_000
+# A group is large from one part in so many of a bucket's share of a shard.
+LARGE = 10
 
 
 def differenced(partials: np.ndarray) -> np.ndarray:
@@ -59,27 +61,33 @@ def differenced(partials: np.ndarray) -> np.ndarray:
 
 
 def assigned(groups: DataFrame, shards: int, bucket_groups: int = BUCKET_GROUPS) -> DataFrame:
-    """The ``shard`` of every group: ``digest`` and ``bytes`` in, ``digest`` and ``shard`` out."""
+    """The ``shard`` of every group: ``digest`` and ``bytes`` in, ``digest``, ``bytes`` and ``shard``
+    out. ``groups`` is a stored table."""
+    count, total = groups.agg(F.count(F.lit(1)), F.sum("bytes")).first()
+    buckets = max(1, -(-count // bucket_groups))
+    # A bucket can only even out groups well below its own share of a shard. The larger ones are
+    # fewer than LARGE times the number of shards and buckets, and go first.
+    bound = total // (buckets * shards * LARGE) if buckets > 1 else total
+    large, loads = None, [0] * shards
+    if buckets > 1:
+        large = assigned(materialize(groups.where(F.col("bytes") > bound), "large_groups"), shards, bucket_groups)
+        for row in large.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect():
+            loads[row.shard] = row.bytes
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in runs(batches, "bucket"):
-            partials = np.zeros((bucket.num_rows, shards), np.int64)
-            partials[:, 0] = bucket["bytes"].to_numpy()
-            yield pa.table({"bucket": bucket["bucket"], "digest": bucket["digest"], "bytes": bucket["bytes"],
-                            "entry": differenced(partials)[:, 0]}).combine_chunks().to_batches()[0]
+            partials = np.zeros((bucket.num_rows + 1, shards), np.int64)
+            # The bucket's part of what the shards hold already tells which sum is which shard's.
+            partials[0] = np.array(loads) // buckets
+            partials[1:, 0] = bucket["bytes"].to_numpy()
+            ends = differenced(partials)
+            shard = np.argsort(ends[0])[ends[1:, 0]].astype(np.int32)
+            yield from pa.table({"digest": bucket["digest"], "bytes": bucket["bytes"], "shard": shard}).to_batches()
 
-    buckets = max(1, -(-groups.count() // bucket_groups))
-    dealt = groups.withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(buckets)))
-    local = materialize(dealt.repartition("bucket").sortWithinPartitions("bucket", F.desc("bytes"), "digest")
-                        .mapInArrow(split, "bucket long, digest string, bytes long, entry long"), "shard_parts")
-    totals = local.groupBy("bucket", "entry").agg(F.sum("bytes").alias("bytes")).collect()
-    partials = np.zeros((buckets, shards), np.int64)
-    for row in totals:
-        partials[row.bucket, row.entry] = row.bytes
-    ends = differenced(partials)
-    places = local.sparkSession.createDataFrame(
-        [(b, e, int(ends[b, e])) for b in range(buckets) for e in range(shards)], "bucket long, entry long, shard int")
-    return local.join(places, ["bucket", "entry"]).select("digest", "shard")
+    dealt = groups.where(F.col("bytes") <= bound).withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(buckets)))
+    small = materialize(dealt.repartition("bucket").sortWithinPartitions("bucket", F.desc("bytes"), "digest")
+                        .mapInArrow(split, "digest string, bytes long, shard int"), "shard_parts")
+    return small.union(large) if large is not None else small
 
 
 def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,7 +102,7 @@ def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     rows = materialize(docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
                                    F.crc32(text).alias("text_crc32"), F.sha2(text, 256).alias("digest"),
                                    F.monotonically_increasing_id().alias("row")), "sizes")
-    groups = rows.groupBy("digest").agg(F.sum("size").alias("bytes"))
-    placed = materialize(rows.join(assigned(groups, shards), "digest").drop("digest"), "shards")
+    groups = materialize(rows.groupBy("digest").agg(F.sum("size").alias("bytes")), "text_groups")
+    placed = materialize(rows.join(assigned(groups, shards).drop("bytes"), "digest").drop("digest"), "shards")
     return numbered(placed, "shard", "slot").select(F.col("id").alias(id_col), "size", "text_crc32", "shard",
                                                     F.col("slot").cast("long").alias("slot"))

@@ -19,7 +19,7 @@ from tenderlake.llm.jaccard_join import jaccard_links
 from tenderlake.llm.language_id import identify, profiles
 from tenderlake.llm.packing import best_two_fit, packed
 from tenderlake.llm.passages import without_repeats
-from tenderlake.llm.sharding import balanced_shards, differenced
+from tenderlake.llm.sharding import assigned, balanced_shards, differenced
 from tenderlake.llm.subwords import encoded
 from tenderlake.llm.token_counts import token_counts
 from tenderlake.llm.warc import EMPTY_FRAME, parsed, read_archives, record, unpacked, write_archives
@@ -193,6 +193,14 @@ def test_shards_are_even_and_keep_copies_together(spark, odd, empty):
     assert balanced_shards(empty).count() == 0
 
 
+def test_many_buckets_even_out_large_groups(spark):
+    sizes = {f"{i}": 50_000 if i == 0 else 3_000 if i < 5 else 50 + i % 97 for i in range(3000)}
+    got = assigned(spark.createDataFrame(list(sizes.items()), "digest string, bytes long"), 4, 200).collect()
+    assert {r.digest: r.bytes for r in got} == sizes and len(got) == len(sizes)
+    loads = [sum(r.bytes for r in got if r.shard == s) for s in range(4)]
+    assert max(loads) - min(loads) <= 30
+
+
 def test_differencing_gives_each_row_all_shards():
     partials = np.random.default_rng(0).integers(0, 1000, (50, 5))
     ends = differenced(partials)
