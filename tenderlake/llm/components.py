@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 from tenderlake.session import materialize
 
 
+def all_stars(pairs: DataFrame) -> bool:
+    """Whether every ``hi`` has one ``lo`` and no ``lo`` is itself a ``hi``."""
+    ends = F.explode(F.array(F.struct(F.col("hi").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("centre")),
+                             F.struct(F.col("lo").alias("node"), F.lit(0).alias("links"), F.lit(1).alias("centre"))))
+    nodes = pairs.select(ends.alias("end")).groupBy("end.node").agg(F.sum("end.links").alias("links"), F.max("end.centre").alias("centre"))
+    return nodes.where("links > 0 and links + centre > 1").count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """The component of every linked node.
 
@@ -23,9 +31,7 @@ def components(links: DataFrame) -> DataFrame:
     its component, ``component`` being that smallest node. No links give no rows."""
     pairs = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
                         .distinct(), "components")
-    print_of = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))]
-    seen = pairs.agg(*print_of).first()
-    while seen[0]:
+    while not all_stars(pairs):
         both = pairs.union(pairs.select("lo", "hi")).toDF("node", "next")
         lowest = both.groupBy("node").agg(F.min("next").alias("low"))
         large = (both.join(lowest, "node").where("next > node")
@@ -36,8 +42,4 @@ def components(links: DataFrame) -> DataFrame:
                                            F.struct(F.col("lo").alias("hi"), F.col("low").alias("lo")))).alias("e"))
                  .select("e.*").where("hi <> lo").distinct())
         pairs = materialize(small, "components")
-        now = pairs.agg(*print_of).first()
-        if now == seen:
-            break
-        seen = now
     return pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component"))

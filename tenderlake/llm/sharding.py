@@ -78,7 +78,8 @@ def assigned(groups: DataFrame, shards: int, bucket_groups: int = BUCKET_GROUPS)
         for bucket in runs(batches, "bucket"):
             partials = np.zeros((bucket.num_rows + 1, shards), np.int64)
             # The bucket's part of what the shards hold already tells which sum is which shard's.
-            partials[0] = np.array(loads) // buckets
+            # Rounded this way, the parts add up to the whole.
+            partials[0] = (np.array(loads) + bucket["bucket"][0].as_py()) // buckets
             partials[1:, 0] = bucket["bytes"].to_numpy()
             ends = differenced(partials)
             shard = np.argsort(ends[0])[ends[1:, 0]].astype(np.int32)
