@@ -3,7 +3,8 @@
 Every round runs a large-star and a small-star step: each node's neighbours are linked to the
 smallest node among them, first the larger neighbours, then the smaller ones. The links become
 stars around each component's smallest node after a number of rounds that grows with the
-logarithm of the longest path. No round holds a component in one task, and each round's links
+logarithm of the longest path. No round holds a component in one task: the smallest neighbours are
+stored before they are joined, so that Spark can split the links of a hot node. Each round's links
 are written to the shared folder, so a lost executor repeats one round at most.
 """
 
@@ -33,7 +34,7 @@ def components(links: DataFrame) -> DataFrame:
                         .distinct(), "components")
     while not all_stars(pairs):
         both = pairs.union(pairs.select("lo", "hi")).toDF("node", "next")
-        lowest = both.groupBy("node").agg(F.min("next").alias("low"))
+        lowest = materialize(both.groupBy("node").agg(F.min("next").alias("low")), "components")
         large = (both.join(lowest, "node").where("next > node")
                  .select(F.col("next").alias("hi"), F.least("low", "node").alias("lo")).distinct())
         lowest = large.groupBy("hi").agg(F.min("lo").alias("low"))

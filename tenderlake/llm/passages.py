@@ -162,8 +162,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     cut_up = materialize(passages(texts), "passages")
     entries = cut_up.select(F.explode("bands").alias("bucket"), "id", "start", "stop", "print")
-    shared = entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    found = materialize(entries.join(shared.select("bucket"), "bucket", "left_semi"), "repeated_passages")
+    # Stored first, because Spark splits a hot bucket only in a join without an aggregate below it.
+    shared = materialize(entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                         .where("low < high").select("bucket"), "shared_buckets")
+    found = materialize(entries.join(shared, "bucket", "left_semi"), "repeated_passages")
     named = (found.drop("bucket").distinct().join(classes(texts, found, threshold), "print", "left")
              .withColumn("class", F.coalesce("class", "print")))
     keepers = named.groupBy("class").agg(F.min("id").alias("keeper"), F.max("id").alias("last")).where("keeper < last")
