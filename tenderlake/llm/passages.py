@@ -168,10 +168,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = materialize(entries.join(shared, "bucket", "left_semi"), "repeated_passages")
     named = (found.drop("bucket").distinct().join(classes(texts, found, threshold), "print", "left")
              .withColumn("class", F.coalesce("class", "print")))
-    keepers = named.groupBy("class").agg(F.min("id").alias("keeper"), F.max("id").alias("last")).where("keeper < last")
     # A text that goes on repeating itself has many passages of one class.
-    by_document = named.groupBy("class", "id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
-    cuts = (by_document.join(keepers.drop("last"), "class").where("id > keeper").groupBy("id")
+    by_document = materialize(named.groupBy("class", "id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts")),
+                              "repeats_by_document")
+    keepers = materialize(by_document.groupBy("class").agg(F.min("id").alias("keeper"), F.max("id").alias("last"))
+                          .where("keeper < last").drop("last"), "keepers")
+    cuts = (by_document.join(keepers, "class").where("id > keeper").groupBy("id")
             .agg(F.array_sort(F.flatten(F.collect_list("cuts"))).alias("cuts"),
                  F.sort_array(F.collect_set("keeper")).alias("found_in")))
 
