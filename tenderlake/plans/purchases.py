@@ -8,8 +8,8 @@ requisition number ``req_nbr``.
 
 Scale rules followed throughout:
 
-* reference sheets (``lookups``) are a fixed, small table; they are broadcast after a row-count
-  check (:func:`bounded_broadcast`), with a shuffle join beyond the bound;
+* reference sheets (``lookups``) are a fixed, small table; Spark broadcasts them
+  by their measured size, so a larger sheet would be shuffled instead;
 * a hot contract may own a large share of the PO lines, so children are aggregated per key
   *before* they meet the projects, and release arrays are built from de-duplicated
   (key, value) pairs rather than from the join product of the children.
@@ -30,7 +30,6 @@ from tenderlake.functions.parsing import (
     space_split,
     when_equals,
 )
-from tenderlake.operators.joins import bounded_broadcast
 from tenderlake.sources.tables import read_table
 
 # Purchasing releases are published under this OCID prefix (a dash is added before the key).
@@ -61,7 +60,7 @@ def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]
 def sheet(lookups: DataFrame, list_name: str, prefix: str) -> DataFrame:
     """One reference sheet of the lookups table, its columns prefixed."""
     rows = lookups.where(F.col("list_name") == list_name).drop("list_name")
-    return bounded_broadcast(rows.select(*[F.col(c).alias(f"{prefix}{c}") for c in rows.columns]))
+    return rows.select(*[F.col(c).alias(f"{prefix}{c}") for c in rows.columns])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -346,7 +345,6 @@ def translate(df: DataFrame, lookups: DataFrame, source: str, path: str, name: s
     paths an unlisted value is kept, elsewhere it becomes null."""
     codes = lookups.where((F.col("list_name") == "codelist") & (F.col("parent") == path)).select(
         F.col("code").alias(f"_{name}_code"), F.col("title").alias(f"_{name}_title"))
-    codes = bounded_broadcast(codes)
     joined = df.join(codes, df[source] == codes[f"_{name}_code"], "left")
     matched = F.col(f"_{name}_code").isNotNull()
     value = F.when(matched, F.col(f"_{name}_title"))

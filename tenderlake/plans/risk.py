@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tenderlake.operators.geometry import rings, simplify_column, snap_to_grid
-from tenderlake.operators.joins import bounded_broadcast
 from tenderlake.session import job_dir
 from tenderlake.sources.tables import read_table
 
@@ -111,7 +110,7 @@ def indicator_hierarchy(catalogue: DataFrame, whitelist: list[str] = WHITELIST)
     kept = kept_indicators(catalogue, whitelist).select(
         F.col("indicator_slug").alias("slug"), F.col("indicator_title").alias("title"), "parent")
     by_title = kept.groupBy(F.col("title").alias("_ptitle")).agg(F.min("slug").alias("parent_slug"))
-    nodes = kept.join(bounded_broadcast(by_title), kept["parent"] == by_title["_ptitle"], "left").drop("_ptitle")
+    nodes = kept.join(by_title, kept["parent"] == by_title["_ptitle"], "left").drop("_ptitle")
     # Walk up one level per step. The catalogue is a small reference sheet and the number of
     # steps is its depth; a cycle stops after as many steps as there are indicators.
     edges = nodes.select(F.col("slug").alias("_s"), F.col("parent_slug").alias("_next"))
@@ -121,7 +120,7 @@ def indicator_hierarchy(catalogue: DataFrame, whitelist: list[str] = WHITELIST)
     for _ in range(limit):
         if walk.where(F.col("_up").isNotNull()).isEmpty():
             break
-        stepped = walk.join(bounded_broadcast(edges), walk["_up"] == edges["_s"], "left")
+        stepped = walk.join(edges, walk["_up"] == edges["_s"], "left")
         moved = F.col("_up").isNotNull()
         walk = stepped.select(
             "slug", "title", "parent_slug",
