@@ -1,13 +1,16 @@
 """Removal of passages that repeat across documents.
 
-A passage is a run of whole sentences of at least ``PASSAGE_WORDS`` words. Passages start at
-sentences picked by their own content, so that a repeated text is cut alike wherever it stands,
-also in the middle of a line. Passages whose MinHash values agree in a band are candidates; their
-exact Jaccard similarity on word shingles decides, and the links' connected components are classes
-of one passage. The document with the smallest id keeps it and it is cut from the others.
-
-A passage at the threshold has a chance of 87 % to meet a given other one in a band, an equal one
-always does. Longer texts hold several passages, so that one is missed is rarer still.
+Two kinds of passages are looked up:
+
+* Runs of ``RUN_WORDS`` words, for copies that begin and end anywhere in a text. A run starts at the
+  smallest shingle hash of every ``WINDOW`` words, so what stands before a copy has no say in how it
+  is cut, and every copy of ``RUN_WORDS + WINDOW - 1`` words holds a run. Equal runs are repeats. They
+  are widened as far as the words around them agree with those of the document that keeps them.
+* Paragraphs of at least ``PARAGRAPH_WORDS`` words, for copies with edited words. Those whose MinHash
+  values agree in a band are candidates; their exact Jaccard similarity on word shingles decides, and
+  the links' connected components are classes of one paragraph.
+
+The document with the smallest id keeps a passage and it is cut from the others.
 """
 
 from __future__ import annotations
@@ -27,70 +30,71 @@ from tenderlake.llm.shingles import (SHINGLE_WORDS, THRESHOLD, forest, minhash_d
                                      word_hashes)
 from tenderlake.session import materialize
 
-PASSAGE_WORDS = 25
-# A sentence starts a passage unless one that starts so few words after it has a smaller hash. What
-# stands before a repeated text so has no say in how it is cut.
-SPACING = 8
-# Text without sentence ends is cut after so many words.
-SENTENCE_WORDS = 30
+# Two texts of 25 words that reach the threshold have 23 words in a row in common.
+RUN_WORDS = 23
+WINDOW = 13
+PARAGRAPH_WORDS = 25
 BANDS, BAND_ROWS = 2, 2
 
 
-def sentence_starts(ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The words that start a sentence, given which words end one and where each text starts."""
-    first = np.union1d(starts[:-1][np.diff(starts) > 0], np.flatnonzero(ends) + 1)
-    first = first[first < len(ends)]
-    gaps = np.diff(np.append(first, len(ends)))
-    extra = (gaps - 1) // SENTENCE_WORDS
-    within = np.arange(len(first) + extra.sum()) - np.repeat(np.cumsum(extra + 1) - extra - 1, extra + 1)
-    return np.repeat(first, extra + 1) + within * SENTENCE_WORDS
+def run_starts(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where runs start: at the smallest shingle of every ``WINDOW`` places of a text that leave
+    room for a run."""
+    out = [np.empty(0, np.int64)]
+    for first, stop in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+        if stop - first >= RUN_WORDS:
+            places = shingles[first:stop - RUN_WORDS + 1]
+            lowest = np.lib.stride_tricks.sliding_window_view(places, min(WINDOW, len(places))).argmin(axis=1)
+            lowest += np.arange(first, first + len(lowest))
+            out.append(lowest[np.diff(lowest, prepend=-1) > 0])
+    return np.concatenate(out)
 
 
-def picked(first: np.ndarray, owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The sentence starts that none of the next ``SPACING`` words' of the same text undercuts."""
-    keep = np.ones(len(first), bool)
-    for step in range(1, SPACING + 1):
-        near = (first[step:] - first[:-step] <= SPACING) & (owner[step:] == owner[:-step])
-        keep[:-step] &= ~(near & (hashes[step:] < hashes[:-step]))
-    return keep
+def paragraphs(lines: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each paragraph and the one after its last, given the words at which lines
+    start and the lines at which texts start. Every line is a paragraph."""
+    start, stop = lines[:-1], lines[1:]
+    long = stop - start >= PARAGRAPH_WORDS
+    return start[long], stop[long]
 
 
 def passages(docs: DataFrame) -> DataFrame:
     """``id``, the words ``start`` to ``stop`` of each passage, its ``print`` (equal for equal
-    shingle sets) and its ``bands``."""
+    runs, and for paragraphs with equal shingles) and the ``bands`` of a paragraph, null for a run."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draws = minhash_draws(BANDS * BAND_ROWS)
         for part in text_slices(batches, "text"):
-            hashes, starts, ends = word_hashes(part["text"], "[.!?]$")
-            if len(hashes) < PASSAGE_WORDS:
+            split = pc.split_pattern(pc.fill_null(part["text"], ""), "\n")
+            texts = split.offsets.to_numpy().astype(np.int64) - split.offsets[0].as_py()
+            hashes, lines, _ = word_hashes(split.flatten())
+            if len(hashes) < RUN_WORDS:
                 continue
-            shingles = rolled(hashes)
-            owner_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-            sentence = sentence_starts(ends, starts)
-            sentence = sentence[sentence < len(shingles)]
-            start = sentence[picked(sentence, owner_of[sentence], shingles[sentence])]
-            # Up to the end of the sentence that fills the passage.
-            bounds = np.append(sentence, len(hashes))
-            stop = bounds[np.minimum(np.searchsorted(bounds, start + PASSAGE_WORDS), len(bounds) - 1)]
-            owner = owner_of[start]
-            stop = np.minimum(stop, starts[owner + 1])
-            whole = stop - start >= PASSAGE_WORDS
-            start, stop, owner = start[whole], stop[whole], owner[whole]
+            starts, shingles = lines[texts], rolled(hashes)
+
+            def found(start: np.ndarray, stop: np.ndarray, prints: np.ndarray, bands: pa.Array) -> pa.RecordBatch:
+                owner = np.searchsorted(starts, start, side="right") - 1
+                return pa.record_batch([part["id"].take(pa.array(owner)), pa.array((start - starts[owner]).astype(np.int32)),
+                                        pa.array((stop - starts[owner]).astype(np.int32)), pa.array(prints.view(np.int64)), bands],
+                                       ["id", "start", "stop", "print", "bands"])
+
+            start = run_starts(shingles, starts)
+            prints = np.zeros(len(start), np.uint64)
+            for step in [*range(0, RUN_WORDS - SHINGLE_WORDS, SHINGLE_WORDS), RUN_WORDS - SHINGLE_WORDS]:
+                prints = mixed(prints + shingles[start + step])
+            yield found(start, start + RUN_WORDS, prints, pa.nulls(len(start), pa.list_(pa.int64())))
+
+            start, stop = paragraphs(lines, texts)
             if not len(start):
                 continue
-            # Every second sum or minimum of these pairs is that of a passage's shingles.
+            # Every second sum or minimum of these pairs is that of a paragraph's shingles.
             pairs = np.stack([start, stop - SHINGLE_WORDS + 1], axis=1).ravel()
             padded = np.append(shingles, np.uint64(0))
             prints = mixed(np.add.reduceat(mixed(padded), pairs)[::2])
             values = [np.minimum.reduceat(padded * a + b, pairs)[::2] for a, b in draws.T]
             bands = [mixed(mixed(values[i] + np.uint64(i + 1)) + values[i + 1]) for i in range(0, len(values), BAND_ROWS)]
             flat = np.stack(bands, axis=1).ravel().view(np.int64)
-            shift = starts[owner]
-            yield pa.record_batch([part["id"].take(pa.array(owner)), pa.array((start - shift).astype(np.int32)),
-                                   pa.array((stop - shift).astype(np.int32)), pa.array(prints.view(np.int64)),
-                                   pa.ListArray.from_arrays(pa.array(np.arange(len(start) + 1) * BANDS, pa.int32()), flat)],
-                                  ["id", "start", "stop", "print", "bands"])
+            yield found(start, stop, prints, pa.ListArray.from_arrays(pa.array(np.arange(len(start) + 1) * BANDS, pa.int32()), flat))
 
     return docs.mapInArrow(find, "id long, start int, stop int, print long, bands array<long>")
 
@@ -148,6 +152,71 @@ def classes(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
     return components(linked).toDF("print", "class")
 
 
+def around(hashes: np.ndarray, start: np.ndarray, stop: np.ndarray, edge: int) -> np.ndarray:
+    """16 bits of each of the ``WINDOW`` words before and after every run of a text, the nearest
+    first. ``edge`` stands for words beyond the text."""
+    padded = np.pad((hashes >> np.uint64(48)).astype(np.int32), WINDOW, constant_values=edge)
+    steps = np.arange(WINDOW)
+    return np.stack([padded[start[:, None] + WINDOW - 1 - steps], padded[stop[:, None] + WINDOW + steps]], axis=1)
+
+
+def agreeing(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many words from the first on agree. An edited word is passed where the four after it agree
+    again and four of five do in total."""
+    same, places = own == other, np.arange(1, WINDOW + 1)
+    good = np.logical_and.accumulate(same, axis=-1)
+    four = np.lib.stride_tricks.sliding_window_view(same, 4, axis=-1).all(axis=-1)
+    good[..., 3:] |= four & (5 * np.cumsum(same, axis=-1) >= 4 * places)[..., 3:]
+    return np.where(good, places, 0).max(axis=-1)
+
+
+def surroundings(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """(``class``, ``around``): the words around the runs in ``kept`` (``class``, ``id``, ``start``
+    and ``stop``), as :func:`around` gives them."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            hashes, starts, _ = word_hashes(part["text"])
+            for row, places in enumerate(part["places"]):
+                of, start, stop = (places.values.field(n).to_numpy() for n in ("class", "start", "stop"))
+                if len(hashes[starts[row]:starts[row + 1]]) < stop.max():
+                    continue
+                near = around(hashes[starts[row]:starts[row + 1]], start, stop, 0).astype(np.uint16)
+                yield pa.record_batch([of, pa.array([n.tobytes() for n in near], pa.binary())], ["class", "around"])
+
+    places = kept.groupBy("id").agg(F.collect_list(F.struct("class", "start", "stop")).alias("places"))
+    return docs.join(places, "id").mapInArrow(read, "class long, around binary").dropDuplicates(["class"])
+
+
+def repeated_words(text: pa.Array, cuts: pa.StructArray) -> tuple[list[tuple[int, int]], list[int]]:
+    """The stretches of words that ``cuts`` take out of a text, with runs widened, and the documents
+    that keep them. A document counts if it has a shingle's words more than those with smaller ids;
+    fewer are words that agree by chance beside a repeat."""
+    hashes, _, _ = word_hashes(text)
+    keeper, start, stop = (cuts.field(n).to_numpy() for n in ("keeper", "start", "stop"))
+    start, stop = np.minimum(start, len(hashes)), np.minimum(stop, len(hashes))
+    known = cuts.field("around").is_valid().to_numpy(zero_copy_only=False)
+    if known.any():
+        theirs = np.frombuffer(b"".join(cuts.field("around").drop_null().to_pylist()), np.uint16).reshape(-1, 2, WINDOW)
+        more = agreeing(around(hashes, start[known], stop[known], -1), theirs)
+        start[known] -= more[:, 0]
+        stop[known] += more[:, 1]
+    gone, found_in = np.zeros(len(hashes) + 2, bool), []
+    order = np.argsort(keeper, kind="stable")
+    for of in np.split(order, np.flatnonzero(np.diff(keeper[order])) + 1):
+        fresh = 0
+        before = gone.copy()
+        for a, b in zip(start[of].tolist(), stop[of].tolist(), strict=True):
+            fresh += b - a - np.count_nonzero(gone[a + 1:b + 1])
+            gone[a + 1:b + 1] = True
+        if fresh >= SHINGLE_WORDS:
+            found_in.append(int(keeper[of[0]]))
+        else:
+            gone = before
+    edges = np.flatnonzero(np.diff(gone))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)), found_in
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     threshold: float = THRESHOLD) -> DataFrame:
     """Cut passages from every document that a document with a smaller id has as well.
@@ -161,35 +230,36 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.drop("removed", "found_in")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     cut_up = materialize(passages(texts), "passages")
-    entries = cut_up.select(F.explode("bands").alias("bucket"), "id", "start", "stop", "print")
+    entries = cut_up.select(F.explode(F.coalesce("bands", F.array("print"))).alias("bucket"), "id", "start", "stop", "print")
     # Stored first, because Spark splits a hot bucket only in a join without an aggregate below it.
     shared = materialize(entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                          .where("low < high").select("bucket"), "shared_buckets")
-    found = materialize(entries.join(shared, "bucket", "left_semi"), "repeated_passages")
-    named = (found.drop("bucket").distinct().join(classes(texts, found, threshold), "print", "left")
-             .withColumn("class", F.coalesce("class", "print")))
+    found = materialize(entries.join(shared, "bucket", "left_semi").withColumn("run", F.expr("bucket = print")),
+                        "repeated_passages")
+    alike = found.where("not run")
+    named = (alike.drop("bucket").distinct().join(classes(texts, alike, threshold), "print", "left")
+             .withColumn("class", F.coalesce("class", "print")).select("class", "id", "start", "stop", "run")
+             .union(found.where("run").select("print", "id", "start", "stop", "run")))
     # A text that goes on repeating itself has many passages of one class.
-    by_document = materialize(named.groupBy("class", "id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts")),
+    by_document = materialize(named.groupBy("class", "id", "run").agg(F.collect_list(F.struct("start", "stop")).alias("places"),
+                                                                      F.min(F.struct("start", "stop")).alias("first")),
                               "repeats_by_document")
-    keepers = materialize(by_document.groupBy("class").agg(F.min("id").alias("keeper"), F.max("id").alias("last"))
-                          .where("keeper < last").drop("last"), "keepers")
-    cuts = (by_document.join(keepers, "class").where("id > keeper").groupBy("id")
-            .agg(F.array_sort(F.flatten(F.collect_list("cuts"))).alias("cuts"),
-                 F.sort_array(F.collect_set("keeper")).alias("found_in")))
+    keepers = materialize(by_document.groupBy("class", "run").agg(F.min(F.struct("id", "first")).alias("keeper"), F.max("id").alias("last"))
+                          .where("keeper.id < last").select("class", "run", "keeper.*"), "keepers")
+    edges = surroundings(texts, keepers.where("run").select("class", "id", "first.*"))
+    keepers = materialize(keepers.select("class", F.col("id").alias("keeper")).join(edges, "class", "left"), "keepers")
+    cuts = (by_document.join(keepers, "class").where("id > keeper")
+            .select("id", F.transform("places", lambda p: F.struct("keeper", p.start.alias("start"), p.stop.alias("stop"), "around")).alias("cuts"))
+            .groupBy("id").agg(F.flatten(F.collect_list("cuts")).alias("cuts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text_col):
-            texts, removed = part[text_col].to_pylist(), [[] for _ in range(part.num_rows)]
+            texts, removed, found_in = part[text_col].to_pylist(), [[] for _ in range(part.num_rows)], [None] * part.num_rows
             for row in np.flatnonzero(part["cuts"].is_valid().to_numpy(zero_copy_only=False)).tolist():
                 text = texts[row]
                 words = split_words(part[text_col].slice(row, 1))[0]
                 places = list(word_places(text, words))
-                spans = []
-                for a, b in ((c["start"], min(c["stop"], len(words))) for c in part["cuts"][row].as_py()):
-                    if spans and a <= spans[-1][1]:
-                        spans[-1][1] = max(b, spans[-1][1])
-                    elif a < b:
-                        spans.append([a, b])
+                spans, found_in[row] = repeated_words(part[text_col].slice(row, 1), part["cuts"][row].values)
                 removed[row] = [{"start": places[a][0], "stop": places[b - 1][1]} for a, b in spans]
                 kept, at = [], 0
                 for span in removed[row]:
@@ -199,7 +269,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             columns = dict(zip(part.schema.names, part.columns, strict=True))
             columns[text_col] = pa.array(texts, pa.string())
             columns["removed"] = pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
-            del columns["cuts"]
+            columns["found_in"] = pa.array(found_in, pa.list_(pa.int64()))
             yield pa.record_batch([columns[n] for n in names], names)
 
     names = [*docs.columns, "found_in", "removed"]

@@ -261,6 +261,18 @@ def test_shared_passages_are_cut_from_all_but_one(spark, odd, empty):
     assert without_repeats(empty).count() == 0
 
 
+def test_copies_are_cut_whole_wherever_they_begin(spark):
+    rows, kept = [], {}
+    for case in range(40):
+        plain = (lambda t: t.replace(".", "").lower()) if case % 2 else str
+        copy = " ".join(plain(prose(2000 + case, 70)).split()[3:54])
+        for side in (0, 1):
+            before, after = (plain(prose(3000 + 4 * case + 2 * side + n, 40 + 7 * side)) for n in (0, 1))
+            rows.append((2 * case + side, f"{before} before{side} {copy} after{side} {after}", ""))
+            kept[2 * case + side] = f"{before} before{side}  after{side} {after}" if side else rows[-1][1]
+    assert {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, DOCS)).collect()} == kept
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)], "x") for i in range(60)]
