@@ -34,7 +34,8 @@ from tenderlake.session import materialize
 RUN_WORDS = 23
 WINDOW = 13
 PARAGRAPH_WORDS = 25
-BANDS, BAND_ROWS = 2, 2
+# A pair at the threshold is missed about three times in ten thousand.
+BANDS, BAND_ROWS = 8, 2
 
 
 def run_starts(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -273,6 +273,16 @@ def test_copies_are_cut_whole_wherever_they_begin(spark):
     assert {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, DOCS)).collect()} == kept
 
 
+def test_paragraphs_at_the_threshold_are_not_missed(spark):
+    rows = []
+    for case in range(150):
+        words = prose(5000 + case, 100).split()[:100]
+        edited = [*words[:30], "edited", *words[31:70], "edited", *words[71:]]
+        rows += [(2 * case, " ".join(words), ""), (2 * case + 1, f"first{case}\n{' '.join(edited)}\nlast{case}", "")]
+    got = {r.doc_id: r.text.split() for r in without_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(got[2 * case + 1] == [f"first{case}", f"last{case}"] for case in range(150))
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)], "x") for i in range(60)]
