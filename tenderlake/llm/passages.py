@@ -53,8 +53,24 @@ def run_starts(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def paragraphs(lines: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each paragraph and the one after its last, given the words at which lines
-    start and the lines at which texts start. Every line is a paragraph."""
+    start and the lines at which texts start.
+
+    Every line is a paragraph, and so are the lines between two blank ones together. A text without
+    blank lines is one paragraph only if all its lines are too short to be one."""
     start, stop = lines[:-1], lines[1:]
+    filled = np.flatnonzero(stop > start)
+    if not len(filled):
+        return start[:0], stop[:0]
+    opens = np.append(True, stop[:-1] == start[:-1])
+    opens[texts[:-1]] = True
+    first = np.flatnonzero(np.diff(np.cumsum(opens)[filled], prepend=-1))
+    last = np.append(first[1:], len(filled)) - 1
+    block_start, block_stop = start[filled[first]], stop[filled[last]]
+    text = np.searchsorted(texts, filled[first], side="right") - 1
+    apart = (block_start > lines[texts[text]]) | (block_stop < lines[texts[text + 1]])
+    wrapped = np.maximum.reduceat((stop - start)[filled], first) < PARAGRAPH_WORDS
+    block = (last > first) & (apart | wrapped)
+    start, stop = np.append(start, block_start[block]), np.append(stop, block_stop[block])
     long = stop - start >= PARAGRAPH_WORDS
     return start[long], stop[long]
 

@@ -283,6 +283,26 @@ def test_paragraphs_at_the_threshold_are_not_missed(spark):
     assert all(got[2 * case + 1] == [f"first{case}", f"last{case}"] for case in range(150))
 
 
+def test_edited_paragraphs_match_all_pairs(spark):
+    def shingles(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    rows, similar = [], {}
+    for case in range(24):
+        words = prose(7000 + case, 100).lower().split()[:100]
+        edited = [f"edited{i}" if i % 16 == 8 and i // 16 < case % 3 or case % 4 == 3 and i % 16 == 8 else w for i, w in enumerate(words)]
+        a, b = shingles(words), shingles(edited)
+        similar[case] = len(a & b) >= 0.8 * len(a | b)
+        # Odd cases are wrapped into short lines between blank ones.
+        text = "\n".join(" ".join(edited[i:i + 12]) for i in range(0, 100, 12)) if case % 2 else " ".join(edited)
+        rows += [(2 * case, " ".join(words), ""), (2 * case + 1, f"first{case}\n\n{text}\n\nlast{case}", "")]
+    assert set(similar.values()) == {True, False}
+    got = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    for case, near in similar.items():
+        assert got[2 * case] == rows[2 * case][1]
+        assert got[2 * case + 1].split() == [f"first{case}", f"last{case}"] if near else got[2 * case + 1] == rows[2 * case + 1][1]
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)], "x") for i in range(60)]
