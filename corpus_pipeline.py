@@ -20,8 +20,13 @@ from tenderlake.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised, and label those that have none."""
+    """Drop documents in which no language can be recognised, and label those that have none.
+
+    Languages are learned from the documents that have a label. If nothing can be learned, only
+    documents without a letter are dropped and no label is given."""
     learned = profiles(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    if not learned:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify(docs, learned).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
