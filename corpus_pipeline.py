@@ -31,16 +31,25 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each ``row``, stored so that it stays the same. Ids may
+    repeat or be null."""
+    return materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of equal texts."""
-    kept = exact_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs)
+    kept = exact_copies(rows.withColumn("place", F.struct("doc_id", "row")), "place").where("kept").select("place.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every class of similar ones."""
-    kept = jaccard_links(docs).where("class_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of every class of similar ones, that with the smallest id."""
+    rows = numbered(docs)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = jaccard_links(rows, "row").join(rows.select("row", "doc_id"), "row").groupBy("class_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

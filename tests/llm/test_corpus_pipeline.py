@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import known_language
+from corpus_pipeline import distinct_documents, distinct_texts, known_language
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -10,3 +10,14 @@ DOCS = "doc_id long, text string, lang string"
 def test_documents_stay_if_no_language_was_learned(spark):
     docs = spark.createDataFrame([(1, "One plain sentence.", None), (2, "12 + 34", None), (3, None, None), (4, "Été", None)], DOCS)
     assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_one_row_stays_whatever_its_id(spark):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(1, text, "a"), (1, text, "b"), (2, "unlike", "c"), (None, "without an id", "d"), (None, "another one", "e")]
+    docs = spark.createDataFrame(rows, DOCS)
+    want = [text, "another one", "unlike", "without an id"]
+    for stage in (distinct_texts, distinct_documents):
+        assert sorted(r.text for r in stage(spark, docs, "").collect()) == sorted(want)
+    similar = spark.createDataFrame([(7, text, "a"), (3, f"{text} more", "b"), (None, f"{text} less", "c")], DOCS)
+    assert [r.doc_id for r in distinct_documents(spark, similar, "").collect()] == [3]
