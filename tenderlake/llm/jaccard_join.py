@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm.batches import runs, text_slices
 from tenderlake.llm.cells import dealt, distinct_cells
-from tenderlake.llm.components import components
+from tenderlake.operators.components import components
 from tenderlake.llm.shingles import (THRESHOLD, forest, minhash_draws, minhash_with, mixed, shingle_sets,
                                      similar_pairs)
 from tenderlake.session import materialize

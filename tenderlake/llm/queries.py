@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.llm.divergence import source_divergence
 from tenderlake.llm.exact_dedup import exact_copies
 from tenderlake.llm.exact_search import top_k
 from tenderlake.llm.jaccard_join import jaccard_links
@@ -18,6 +19,7 @@ from tenderlake.llm.language_id import held_out, identify, profiles
 from tenderlake.llm.packing import packed
 from tenderlake.llm.passages import without_repeats
 from tenderlake.llm.sharding import balanced_shards
+from tenderlake.llm.simhash import simhash_groups
 from tenderlake.llm.subwords import encoded
 from tenderlake.llm.token_counts import token_counts
 from tenderlake.llm.warc import read_archives, write_archives
@@ -87,3 +89,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and which terms mark them."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-equal documents that each belongs to, by its fingerprint."""
+    return simhash_groups(read_table(spark, tables_dir, "documents"))

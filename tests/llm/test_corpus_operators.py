@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenderlake.llm.components import components
+from tenderlake.operators.components import components
 from tenderlake.llm.exact_dedup import exact_copies, merged
 from tenderlake.llm.exact_search import top_k
 from tenderlake.llm.jaccard_join import jaccard_links
