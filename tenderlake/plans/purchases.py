@@ -526,3 +526,28 @@ def contract_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("_key").alias("_is_key"),
         *[F.coalesce(F.sum(F.when(F.col("_src") == n, F.col("_n"))), F.lit(0)).cast("long").alias(n) for n in names])
     return audit.where("_is_key").select("contract_number", *names, (F.col("n_projects") == 0).alias("orphan"))
+
+
+def execution_summary(contracts: DataFrame, po_lines: DataFrame, payments: DataFrame, task_orders: DataFrame) -> DataFrame:
+    """Every contract item with what its contract ordered, invoiced and paid.
+
+    An order line belongs to the contracts that it names as outline agreement or as document, once
+    if both are the same. Each system is added up by contract before it meets the items, so none
+    multiplies another and a hot contract is one row."""
+    named = F.explode(F.array_distinct(F.array("outline_agreement", "purchasing_document")))
+    ordered = (po_lines.select(named.alias("contract_number"), "gross_order_value", "total_invoiced").groupBy("contract_number")
+               .agg(F.sum("gross_order_value").cast(TOTAL).alias("ordered_amount"), F.sum("total_invoiced").cast(TOTAL).alias("invoiced_amount")))
+    subcontracted = F.when(F.col("vendor_type") == "Subcontractor", F.col("amount_paid"))
+    paid = payments.groupBy("contract_number").agg(F.sum("amount_paid").cast(TOTAL).alias("paid_amount"),
+                                                   F.sum(subcontracted).cast(TOTAL).alias("subcontractor_amount"))
+    tasks = task_orders.groupBy("contract_number").agg(F.sum("amount").cast(TOTAL).alias("task_order_amount"))
+    items = contracts.select(F.col("purchasing_document").alias("contract_number"), "item", "contract_status",
+                             "full_contract_amount", "contract_balance")
+    for totals in (ordered, paid, tasks):
+        items = items.join(totals, "contract_number", "left")
+    return items
+
+
+def contract_execution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each contract item agreed, beside what its contract ordered, invoiced and paid."""
+    return execution_summary(*tables(spark, tables_dir, "contracts", "po_lines", "payments", "task_orders"))

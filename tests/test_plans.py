@@ -10,7 +10,8 @@ import tempfile
 import pytest
 
 MODULES = ["tenderlake.plans.notices", "tenderlake.plans.purchases", "tenderlake.plans.selectors",
-           "tenderlake.plans.releases", "tenderlake.plans.risk", "tenderlake.streaming.po_totals"]
+           "tenderlake.plans.releases", "tenderlake.plans.risk", "tenderlake.plans.regions", "tenderlake.plans.records",
+           "tenderlake.streaming.po_totals"]
 PYTHON_ALLOWED = {"geometry_simplify", "risk_tables_load"}
 
 

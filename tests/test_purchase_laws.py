@@ -72,6 +72,28 @@ def test_fanout_prediction_equals_real_join_count(spark):
     assert {r[0] for r in small.select("`Requisition Header Table (REQ_NBR)`").collect()} == {"r2"}
 
 
+def test_rows_of_a_hot_contract_are_built_in_many_tasks(spark):
+    projects, contracts, payments, _, task_orders, quotes = _fanout_tables(spark)
+    po_lines = table(spark, "po_lines", [{"purchasing_document": f"45{i}", "item": "10", "outline_agreement": "30000001" if i else "30000009"} for i in range(65)])
+    others = table(spark, "projects", [{"req_nbr": f"s{i}", "alternate_id_1": f"2000{i}"} for i in range(9)] + [{"req_nbr": "t", "alternate_id_1": "30000009"}])
+    args = [projects.union(others), contracts, payments, po_lines, task_orders, quotes, lookups(spark, [])]
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in conf}
+    want = {"r1": 2 * 3 * 64 * 2, "r2": 1, None: 2 * 3 * 64, "t": 1, **{f"s{i}": 1 for i in range(9)}}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        for share, fewest in ((20, 3), (1, 1)):
+            rows = S.outline_rows(*args, share=share).select("P_req_nbr", F.spark_partition_id().alias("task"), "L_purchasing_document")
+            rows = rows.groupBy("P_req_nbr").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("task").alias("tasks")).collect()
+            assert {r.P_req_nbr: r.n for r in rows} == want
+            tasks = {r.P_req_nbr: r.tasks for r in rows}["r1"]
+            assert tasks >= fewest and (share > 1 or tasks == 1)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_release_arrays_match_brute_force(spark):
     projects, contracts, payments, po_lines, task_orders, quotes = _fanout_tables(spark)
     got = {r.req_nbr: r.asDict() for r in P.release_arrays(projects, po_lines, payments, task_orders, quotes).collect()}

@@ -10,6 +10,7 @@ from tenderlake.reference import reference_sql, reference_sql_names
 from comparing import assert_same_rows
 
 PLAN_MODULES = ["tenderlake.plans.notices", "tenderlake.plans.purchases", "tenderlake.plans.risk",
+                "tenderlake.plans.regions", "tenderlake.plans.records",
                 "tenderlake.plans.selectors", "tenderlake.streaming.po_totals"]
 
 
