@@ -27,8 +27,9 @@ def kept(name: str, key: object, make: Callable[[], T]) -> T:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
-                limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with at most ``limit`` bytes of text (one row at least)."""
+                limit: int = SLICE_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of at most ``rows`` rows with at most ``limit`` bytes of text (one row
+    at least)."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -38,6 +39,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
         while start < len(ends):
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            stop = min(stop, start + rows) if rows else stop
             yield batch.slice(start, stop - start)
             start = stop
 

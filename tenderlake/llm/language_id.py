@@ -26,6 +26,8 @@ TRAINING_ROWS = 5_000
 SLOTS = 128
 # Profiles are summed as integers, so that they don't depend on the order of the rows.
 UNIT = 1 << 20
+# Texts handled at once, by bytes and by number: each takes a row of counts of all letter runs.
+SLICE = 1 << 20, 500
 
 
 def letter_slots() -> np.ndarray:
@@ -69,7 +71,7 @@ def profiles(labelled: DataFrame, dimensions: int = DIMENSIONS, rows: int = TRAI
     slots, letters = letter_slots(), letter_vectors(dimensions)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", 1 << 20):
+        for part in text_slices(batches, "text", *SLICE):
             whole = np.rint(text_vectors(part["text"].to_pylist(), slots, letters) * UNIT).astype(np.int64)
             langs = np.array(part["lang"].to_pylist(), object)
             names = sorted(set(langs))
@@ -101,7 +103,7 @@ def identify(docs: DataFrame, learned: dict[str, np.ndarray], text_col: str = "t
     letters = letter_vectors(table.shape[1])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text_col, 1 << 20):
+        for part in text_slices(batches, text_col, *SLICE):
             vectors = text_vectors(pc.fill_null(part[text_col], "").to_pylist(), slots, letters)
             cosines = vectors @ table.T
             best = np.where(vectors.any(axis=1) & bool(learned), cosines.argmax(axis=1), len(names) - 1)

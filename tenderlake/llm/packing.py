@@ -10,7 +10,7 @@ and each takes the place that the plan has for its number.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,58 +18,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
-from tenderlake.llm.batches import kept, text_slices
+from tenderlake.llm.batches import text_slices
 from tenderlake.llm.numbering import numbered
 from tenderlake.session import materialize
 
 SEQUENCE = 2048
-# Words whose ids a Python worker remembers.
-REMEMBERED = 200_000
-# White space and the word after it. Splitting patterns of byte-level tokenizers always cut where
-# white space follows a word, so such runs can be tokenised one by one; texts with any other white
-# space than these four are tokenised whole.
-BLANKS = (" ", "\t", "\n", "\r")
-RUN = r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+"
-OTHER_SPACE = "[" + "".join(map(chr, (0x0B, 0x0C, *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-                                      0x2028, 0x2029, 0x202F, 0x205F, 0x3000))) + "]"
-
-
-class WordEncoder:
-    """The ids of words, as little-endian 32-bit numbers, under a byte-level tokenizer."""
-
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        # Every character of a byte-level token stands for one byte of text.
-        names = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.sizes = np.zeros(max(names.values()) + 1, np.int64)
-        for name, i in names.items():
-            self.sizes[i] = len(name)
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        """Tokenise new words. Those that begin with white space and end without are put into few
-        strings, as they can't merge, and their ids are told apart by the bytes they cover."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = words.difference(self.known)
-        lone = [w for w in new if w[:1] not in BLANKS or w[-1] in BLANKS]
-        row = list(new.difference(lone))
-        groups = [[w] for w in lone] + [row[i:i + 1000] for i in range(0, len(row), 1000)]
-        coded = self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)
-        for group, code in zip(groups, coded, strict=True):
-            ids = np.array(code.ids, "<u4")
-            if len(group) == 1:
-                self.known[group[0]] = ids.tobytes()
-                continue
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in group])) + 1
-            packed, start = ids.tobytes(), 0
-            for word, end in zip(group, (ends * 4).tolist(), strict=True):
-                self.known[word] = packed[start:end]
-                start = end
+# How byte-level tokenizers cut a text before they merge anything.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_encoding(tokenizer_json: str) -> Encoding:
+    """The byte-level tokenizer of a tokenizer file. Its tokens are written with one character for
+    each byte: printable ones stand for themselves, all others for those from U+0100 on, in order."""
+    described = json.loads(tokenizer_json)
+    plain = [b for b in range(256) if 32 < b < 127 or 160 < b != 173]
+    others = [b for b in range(256) if b not in plain]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
+    special = {token["content"]: token["id"] for token in described["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in described["model"]["vocab"].items() if token not in special}
+    return Encoding("tokenizer", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, limit: int = SEQUENCE) -> DataFrame:
@@ -80,16 +49,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, limit: i
         tokenizer_json = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept("words", tokenizer_json, lambda: WordEncoder(tokenizer_json))
-        runs, other_space = re.compile(RUN).findall, re.compile(OTHER_SPACE).search
-        end, known = int(end_id).to_bytes(4, "little"), encoder.known
+        encoding, end = byte_encoding(tokenizer_json), int(end_id).to_bytes(4, "little")
         for part in text_slices(batches, "text"):
-            texts = pc.fill_null(part["text"], "").to_pylist()
-            split = [[text] if other_space(text) else runs(text) for text in texts]
-            encoder.learn(set().union(*split))
             columns = [[] for _ in range(5)]
-            for key, words in zip(part["id"].to_pylist(), split, strict=True):
-                ids = b"".join(map(known.__getitem__, words)) + end
+            for key, text in zip(part["id"].to_pylist(), pc.fill_null(part["text"], "").to_pylist(), strict=True):
+                ids = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 first = total % limit or limit
                 starts = [0, *range(first, total, limit)]
@@ -156,18 +120,21 @@ def places(counts: np.ndarray) -> np.ndarray:
 
 
 def packed(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0,
-           limit: int = SEQUENCE) -> DataFrame:
+           limit: int = SEQUENCE, checksum: bool = False) -> DataFrame:
     """Tokenise documents and pack them into as few sequences of ``limit`` tokens as the method
     finds.
 
     Returns one row per piece: the document's id, ``piece`` (from 0), ``start`` (its place in the
     document), ``length``, ``ids`` (little-endian unsigned 32-bit numbers), ``sequence_id`` and
-    ``offset`` (its place in the sequence, gapless from 0). Null and empty texts are a piece of the
+    ``offset`` (its place in the sequence, gapless from 0). With ``checksum``, ``ids_crc32`` takes the
+    place of the ids, which then aren't stored. Null and empty texts are a piece of the
     end id alone. Repeated rows and ids are packed row by row; other columns are ignored; an empty
     table gives no rows."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    pieces = materialize(token_pieces(texts, tokenizer_file, end_id, limit)
-                         .withColumn("row", F.monotonically_increasing_id()), "pieces")
+    pieces = token_pieces(texts, tokenizer_file, end_id, limit)
+    if checksum:
+        pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     counts = np.zeros(limit + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():
         counts[length] = n

@@ -39,8 +39,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: s
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences, with a checksum
     of its token ids."""
-    pieces = packed(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packed(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir), checksum=True)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

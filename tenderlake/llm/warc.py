@@ -38,9 +38,10 @@ def with_revisits(pages: DataFrame, id_col: str, payload_col: str) -> DataFrame:
     pages = pages.withColumn("digest", F.sha2(F.coalesce(payload_col, F.lit("")), 256))
     large = pages.where(F.octet_length(payload_col) >= REVISIT_BYTES).select(id_col, "digest")
     first = large.groupBy("digest").agg(F.min(id_col).alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # The pages themselves are joined by id, so that a payload with many copies isn't one key.
-    repeats = large.join(first.drop("n"), "digest").where(F.col(id_col) > F.col("refers_to")).select(id_col, "refers_to").distinct()
-    return pages.join(repeats, id_col, "left")
+    # The pages themselves are joined by id as well, so that a payload with many copies isn't one
+    # key. The digest tells pages apart that repeat an id.
+    repeats = large.join(first.drop("n"), "digest").where(F.col(id_col) > F.col("refers_to")).select(id_col, "digest", "refers_to").distinct()
+    return pages.join(repeats, [id_col, "digest"], "left")
 
 
 def record(page_id: int | None, uri: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from tenderlake.llm.exact_dedup import exact_copies, merged
 from tenderlake.llm.exact_search import top_k
 from tenderlake.llm.jaccard_join import jaccard_links
 from tenderlake.llm.language_id import identify, profiles
-from tenderlake.llm.packing import best_two_fit, packed
+from tenderlake.llm.packing import best_two_fit, byte_encoding, packed
 from tenderlake.llm.passages import without_repeats
 from tenderlake.llm.sharding import assigned, balanced_shards, differenced
 from tenderlake.llm.subwords import encoded
@@ -87,9 +88,20 @@ def test_packed_pieces_hold_the_library_ids_without_gaps(odd, empty):
     for pieces in sequences.values():
         ends = [0, *(a + n for a, n in sorted(pieces))]
         assert [a for a, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 64
+    sums = sorted((r.doc_id or -1, r.piece, r.ids_crc32) for r in packed(odd, file, limit=64, checksum=True).collect())
+    assert sums == sorted((r.doc_id or -1, r.piece, zlib.crc32(r.ids)) for r in rows)
     assert packed(empty, file).count() == 0
 
 
+def test_byte_encoding_gives_the_library_ids():
+    file, rng = tokenizer("byte_bpe_50k.json"), random.Random(12)
+    library, letters = Tokenizer.from_file(file), "aB é日\x85\xa0\u2003\r\n\t'’ſK12½_-.🙂\u0301\x00"
+    with open(file, encoding="utf-8") as described:
+        encoding = byte_encoding(described.read())
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 60))) for _ in range(3000)] + [t or "" for _, t, _ in ODD] + ["a" * 20_000, " " * 5000]
+    assert [encoding.encode(t, allowed_special="all") for t in texts] == [c.ids for c in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_two_pieces_replace_the_smallest_when_they_fill_better():
     counts = np.zeros(11, np.int64)
     counts[[6, 3, 2]] = 1, 1, 2  # 6 + 3 leaves 1; 6 + 2 + 2 leaves nothing
@@ -165,6 +177,10 @@ def test_archives_round_trip_with_revisits(spark, tmp_path):
         1: ("response", None, 360, None), 3: ("revisit", 1, 360, None), 6: ("revisit", 1, 360, None),
         2: ("response", None, 5, None), 4: ("response", None, 5, None), 5: ("response", None, 0, None)}
     assert bytes(got[1].payload).decode() == long
+    repeated = spark.createDataFrame([(5, "a", long), (5, "b", "once" * 50), (5, "c", long), (4, "d", long)], pages.schema)
+    write_archives(repeated, f"{tmp_path}/repeated")
+    got = read_archives(spark, f"{tmp_path}/repeated").collect()
+    assert sorted((r.target_uri, r.record_type, r.refers_to) for r in got) == [("a", "revisit", 4), ("b", "response", None), ("c", "revisit", 4), ("d", "response", None)]
     write_archives(pages.limit(0), f"{tmp_path}/none")
     assert read_archives(spark, f"{tmp_path}/none").count() == 0
 
