@@ -28,6 +28,8 @@ SUBDISTRICT_TYPES = ["SUB DISTRICT"]
 # Tolerance of the simplified shape and grid of the snapped shape, in degrees.
 SIMPLIFY_TOLERANCE = 0.003
 SNAP_GRID_SIZE = 0.0001
+# The stored long values; declared, since a table without rows has no file to tell them.
+LONG_VALUES = "geo_code string, period string, slug string, value double"
 # The created root of the geography tree.
 ROOT_CODE = "PY"
 ROOT_NAME = "Paraguay"
@@ -106,28 +108,22 @@ def shapes(geo_units: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE, grid: fl
 
 def indicator_hierarchy(catalogue: DataFrame, whitelist: list[str] = WHITELIST) -> DataFrame:
     """Kept indicators with the slug of their parent (matched exactly by title among kept
-    indicators), their depth and their path of slugs from the top."""
+    indicators), their depth and their path of slugs from the top. Indicators on or below a cycle
+    have neither depth nor path."""
     kept = kept_indicators(catalogue, whitelist).select(
         F.col("indicator_slug").alias("slug"), F.col("indicator_title").alias("title"), "parent")
     by_title = kept.groupBy(F.col("title").alias("_ptitle")).agg(F.min("slug").alias("parent_slug"))
     nodes = kept.join(by_title, kept["parent"] == by_title["_ptitle"], "left").drop("_ptitle")
-    # Walk up one level per step. The catalogue is a small reference sheet and the number of
-    # steps is its depth; a cycle stops after as many steps as there are indicators.
-    edges = nodes.select(F.col("slug").alias("_s"), F.col("parent_slug").alias("_next"))
-    walk = nodes.select("slug", "title", "parent_slug", F.lit(0).alias("depth"),
-                        F.col("slug").alias("path"), F.col("parent_slug").alias("_up"))
-    limit = kept.count()
-    for _ in range(limit):
-        if walk.where(F.col("_up").isNotNull()).isEmpty():
-            break
-        stepped = walk.join(edges, walk["_up"] == edges["_s"], "left")
-        moved = F.col("_up").isNotNull()
-        walk = stepped.select(
-            "slug", "title", "parent_slug",
-            (F.col("depth") + F.when(moved, 1).otherwise(0)).alias("depth"),
-            F.when(moved, F.concat_ws("/", F.col("_up"), F.col("path"))).otherwise(F.col("path")).alias("path"),
-            F.col("_next").alias("_up"))
-    return walk.select("slug", "title", "parent_slug", F.col("depth").cast("int"), "path")
+    # Every step doubles how far up each path reaches, so their number is the logarithm of the
+    # number of indicators. Who still has someone above after that is on or below a cycle.
+    walk = nodes.select("slug", "title", "parent_slug", F.lit(0).alias("depth"), F.col("slug").alias("path"), F.col("parent_slug").alias("up"))
+    for _ in range(kept.count().bit_length()):
+        above = walk.select(F.col("slug").alias("up"), F.col("depth").alias("up_depth"), F.col("path").alias("up_path"), F.col("up").alias("next"))
+        walk = walk.join(above, "up", "left").select(
+            "slug", "title", "parent_slug", (F.col("depth") + F.coalesce(F.col("up_depth") + 1, F.lit(0))).alias("depth"),
+            F.concat_ws("/", "up_path", "path").alias("path"), F.col("next").alias("up"))
+    ended = F.col("up").isNull()
+    return walk.select("slug", "title", "parent_slug", F.when(ended, F.col("depth")).cast("int").alias("depth"), F.when(ended, F.col("path")).alias("path"))
 
 
 def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -209,7 +205,7 @@ def indicator_values_long(spark: SparkSession, tables_dir: str, whitelist: list[
     target = out_dir or job_dir(spark, "indicator_values")
     (long.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("period").parquet(target))
-    return spark.read.parquet(target).select("geo_code", "period", "slug", "value")
+    return spark.read.schema(LONG_VALUES).parquet(target)
 
 
 def indicator_period_slice(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
@@ -250,8 +246,9 @@ def risk_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     indicator_hierarchy(catalogue, whitelist).write.mode("overwrite").parquet(f"{target}/indicators")
     (values_long(values, kept_slugs(catalogue, whitelist)).hint("rebalance", "period").write.mode("overwrite")
      .partitionBy("period").parquet(f"{target}/values"))
-    parts = [spark.read.parquet(f"{target}/{t}").select(F.lit(t).alias("table_name"))
-             for t in ["geography", "shapes", "indicators", "values"]]
+    parts = [spark.read.parquet(f"{target}/{t}") for t in ["geography", "shapes", "indicators"]]
+    parts = [df.select(F.lit(t).alias("table_name")) for t, df in
+             zip(["geography", "shapes", "indicators", "values"], [*parts, spark.read.schema(LONG_VALUES).parquet(f"{target}/values")], strict=True)]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

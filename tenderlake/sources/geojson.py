@@ -16,11 +16,11 @@ MULTIPOLYGON = "array<array<array<array<double>>>>"
 
 
 def read_features(spark: SparkSession, path: str, line_delimited: bool = False) -> DataFrame:
-    """Features of GeoJSON files: FeatureCollection files (each read whole, one task per file),
-    or, for large layers, line-delimited files with one Feature per line."""
+    """Features of GeoJSON files: FeatureCollection files, each read whole by one task, or, for
+    large layers, files with one Feature per line, be it a collection's or one on its own."""
     if line_delimited:
-        lines = spark.read.text(path)
-        return lines.select(F.from_json("value", FEATURE_SCHEMA).alias("f")).select("f.*")
+        feature = F.regexp_replace("value", r"^\s*,|,\s*$", "")
+        return spark.read.text(path).select(F.from_json(feature, FEATURE_SCHEMA).alias("f")).where("f.type = 'Feature'").select("f.*")
     files = spark.read.option("wholetext", "true").text(path)
     collection = F.from_json("value", f"struct<type:string, features:array<{FEATURE_SCHEMA}>>")
     return files.select(F.explode(collection["features"]).alias("f")).select("f.*")

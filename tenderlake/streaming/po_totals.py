@@ -25,6 +25,8 @@ from tenderlake.session import shared_dir
 TOTAL = DecimalType(28, 2)
 # Change batches written between two snapshots of the output table.
 COMPACT_EVERY = 20
+CHANGES = ("purchasing_document string, min_created_on date, max_delivery_date date, "
+           "full_orders_amount decimal(28,2), batch_id long")
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -75,8 +77,9 @@ def latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[int, str] | No
 
 def current_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """The output table: the newest snapshot updated with the changes of later batches, the
-    latest change of every document winning."""
-    changes = spark.read.parquet(f"{state_dir}/changes")
+    latest change of every document winning; no rows if there was no change yet."""
+    written = _listing(spark, f"{state_dir}/changes")
+    changes = spark.read.schema(CHANGES).parquet(f"{state_dir}/changes") if written else spark.createDataFrame([], CHANGES)
     snapshot = latest_snapshot(spark, state_dir)
     if snapshot is not None:
         upto, path = snapshot
@@ -103,11 +106,32 @@ def compact(spark: SparkSession, state_dir: str, every: int = COMPACT_EVERY) ->
     table.write.parquet(f"{state_dir}/snapshots/upto={newest}-{uuid.uuid4().hex}")
 
 
+def valid_state(spark: SparkSession, source_dir: str, glob: str, state_dir: str) -> str:
+    """The folder below ``state_dir`` whose state fits the files of the source.
+
+    A state holds what it read. If one of those files has gone or changed, the table was written
+    anew and a new state starts in a folder of its own; files that were added continue the old one."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(source_dir)
+             .select("path", "length", "modificationTime"))
+    numbers = [int(name.split("=")[1]) for name, _ in _listing(spark, state_dir) if name.startswith("generation=")]
+    newest = max(numbers, default=0)
+    folder = f"{state_dir}/generation={newest}" if newest else state_dir
+    if "files" in dict(_listing(spark, folder)):
+        read = spark.read.schema(files.schema).parquet(f"{folder}/files")
+        if not read.join(files, files.columns, "left_anti").isEmpty():
+            folder = f"{state_dir}/generation={newest + 1}"
+        else:
+            files = files.join(read, files.columns, "left_anti")
+    files.write.mode("append").parquet(f"{folder}/files")
+    return folder
+
+
 def run_totals_stream(spark: SparkSession, source_dir: str, glob: str, state_dir: str,
                       max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process every line file of ``source_dir`` matching ``glob`` that the checkpoint under
     ``state_dir`` has not seen yet, then return the current totals. All waiting files form one
-    batch unless ``max_files_per_trigger`` asks for smaller ones."""
+    batch unless ``max_files_per_trigger`` asks for smaller ones. If a file that was read has gone
+    or changed, all files are read into a new state."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
@@ -115,6 +139,7 @@ def run_totals_stream(spark: SparkSession, source_dir: str, glob: str, state_dir
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source_dir)
+    state_dir = valid_state(spark, source_dir, glob, state_dir)
     changes_dir = f"{state_dir}/changes"
     query = (totals_stream(lines).writeStream.outputMode("update")
              .option("checkpointLocation", f"{state_dir}/checkpoint")

@@ -108,3 +108,18 @@ def test_snapping_drops_only_points_equal_to_the_one_before(spark):
     rows = spark.createDataFrame([(ring,), ([],), (None,)], "points array<array<double>>")
     got = [r.snapped for r in rows.select(snap_to_grid(F.col("points"), 1.0).alias("snapped")).collect()]
     assert got == [[[0.0, 0.0], [2.0, 0.0], [0.0, 0.0]], [], None]
+
+
+def test_indicator_paths_and_cycles(spark):
+    rows = [("a", "A", None), ("b", "B", "A"), ("c", "C", "B"), ("d", "D", "C"), ("e", "E", "D"), ("x", "X", "Y"), ("y", "Y", "X"), ("z", "Z", "X"), ("o", "O", "?")]
+    catalogue = spark.createDataFrame([(*r, "y") for r in rows], "indicator_slug string, indicator_title string, parent string, visible_on_platform string")
+    got = {r.slug: (r.depth, r.path) for r in risk.indicator_hierarchy(catalogue).collect()}
+    assert got == {"a": (0, "a"), "b": (1, "a/b"), "c": (2, "a/b/c"), "d": (3, "a/b/c/d"), "e": (4, "a/b/c/d/e"),
+                   "x": (None, None), "y": (None, None), "z": (None, None), "o": (0, "o")}
+
+
+def test_risk_jobs_take_tables_without_rows(spark, sf0001, tmp_path):
+    for name in ("geo_units", "indicators", "indicator_values"):
+        read_table(spark, sf0001, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert risk.indicator_values_long(spark, str(tmp_path)).count() == 0
+    assert {r.table_name: r.row_count for r in risk.risk_tables_load(spark, str(tmp_path)).collect()} == {"geography": 1}

@@ -35,3 +35,23 @@ def test_stream_with_restart_equals_batch(spark, sf001):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     again = run_totals_stream(spark, source, "lines_*.parquet", state)
     assert again.exceptAll(want).isEmpty() and want.exceptAll(again).isEmpty()
+
+
+def test_a_table_written_anew_is_not_added_to_the_old_totals(spark, tmp_path):
+    from tenderlake.streaming.po_totals import po_totals_stream
+
+    schema = "purchasing_document string, created_on date, delivery_date date, gross_order_value decimal(18,2)"
+    table, state = f"{tmp_path}/po_lines.parquet", f"{tmp_path}/state"
+
+    def totals():
+        return {r.purchasing_document: r.full_orders_amount for r in po_totals_stream(spark, str(tmp_path), state).collect()}
+
+    spark.createDataFrame([], schema).write.parquet(table)
+    assert totals() == {}
+    lines = spark.createDataFrame([("a", None, None, 5), ("b", None, None, 7)], schema.replace("decimal(18,2)", "long")).selectExpr(
+        "purchasing_document", "created_on", "delivery_date", "cast(gross_order_value as decimal(18,2)) gross_order_value")
+    for _ in range(2):
+        lines.write.mode("overwrite").parquet(table)
+        assert totals() == {"a": 5, "b": 7}
+    lines.where("purchasing_document = 'a'").write.mode("append").parquet(table)
+    assert totals() == {"a": 10, "b": 7} and totals() == {"a": 10, "b": 7}
