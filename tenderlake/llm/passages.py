@@ -270,26 +270,29 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .groupBy("id").agg(F.flatten(F.collect_list("cuts")).alias("cuts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text_col):
-            texts, removed, found_in = part[text_col].to_pylist(), [[] for _ in range(part.num_rows)], [None] * part.num_rows
+        for part in text_slices(batches, given_text):
+            texts, removed, found_in = part[given_text].to_pylist(), [[] for _ in range(part.num_rows)], [None] * part.num_rows
             for row in np.flatnonzero(part["cuts"].is_valid().to_numpy(zero_copy_only=False)).tolist():
                 text = texts[row]
-                words = split_words(part[text_col].slice(row, 1))[0]
+                words = split_words(part[given_text].slice(row, 1))[0]
                 places = list(word_places(text, words))
-                spans, found_in[row] = repeated_words(part[text_col].slice(row, 1), part["cuts"][row].values)
+                spans, found_in[row] = repeated_words(part[given_text].slice(row, 1), part["cuts"][row].values)
                 removed[row] = [{"start": places[a][0], "stop": places[b - 1][1]} for a, b in spans]
                 kept, at = [], 0
                 for span in removed[row]:
                     kept.append(text[at:span["start"]])
                     at = span["stop"]
                 texts[row] = "".join([*kept, text[at:]]).strip()
-            columns = dict(zip(part.schema.names, part.columns, strict=True))
+            columns = dict(zip(names[:-2], part.columns[:-1], strict=True))
             columns[text_col] = pa.array(texts, pa.string())
             columns["removed"] = pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
             columns["found_in"] = pa.array(found_in, pa.list_(pa.int64()))
             yield pa.record_batch([columns[n] for n in names], names)
 
+    # The given columns are numbered during the join, so that their names can't clash with its own.
     names = [*docs.columns, "found_in", "removed"]
+    given = [f"given_{i}" for i in range(len(docs.columns))]
+    given_id, given_text = (given[docs.columns.index(c)] for c in (id_col, text_col))
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
-    marked = docs.join(cuts.withColumnRenamed("id", "cut_id"), F.col(id_col) == F.col("cut_id"), "left").drop("cut_id")
+    marked = docs.toDF(*given).join(cuts, F.col(given_id) == F.col("id"), "left").select(*given, "cuts")
     return marked.mapInArrow(cut, f"{kinds}, found_in array<long>, removed array<struct<start: int, stop: int>>")

@@ -273,6 +273,8 @@ def test_shared_passages_are_cut_from_all_but_one(spark, odd, empty):
             assert got[i].text == text and not got[i].removed
         else:
             assert got[i].found_in == [0] and got[i].text.startswith(" ".join(text.split()[:50]))
+    clashing = spark.createDataFrame(rows, "doc_id long, text string, cuts string").withColumn("cut_id", F.lit(1))
+    assert {r.doc_id: r.text for r in without_repeats(clashing).collect()} == {i: r.text for i, r in got.items()}
     assert without_repeats(odd).count() == len(ODD)
     assert without_repeats(empty).count() == 0
 
