@@ -26,7 +26,7 @@ from tenderlake.llm.batches import text_slices
 from tenderlake.session import materialize
 
 # Text of a block: its words and numbers fit in a task many times over.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 # Groups that words are dealt into by hash.
 GROUPS = 2048
 
