@@ -13,11 +13,11 @@ import argparse
 import inspect
 import json
 
-from tenderlake.plans import notices, purchases, releases, risk, selectors
+from tenderlake.plans import notices, purchases, records, regions, releases, risk, selectors
 from tenderlake.session import build_session
 from tenderlake.streaming import po_totals
 
-MODULES = [notices, purchases, selectors, releases, risk, po_totals]
+MODULES = [notices, records, purchases, selectors, releases, risk, regions, po_totals]
 
 
 def available_jobs() -> dict:
