@@ -12,6 +12,7 @@ across such white space and drop it, as those with a splitting pattern without w
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,6 +84,8 @@ def piece_counts(groups: DataFrame, tokenizer_json: str) -> DataFrame:
     together, and each is tokenised once for all of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. The tokenizer's own threads would each keep memory from task to task.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
