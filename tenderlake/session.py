@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Whether Spark removes a query's shuffle files as soon as the query has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "tenderlake", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -52,8 +55,17 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder below the shared folder and return the table
     read back. A result used more than once is then computed once, and its lineage is cut: a
-    lost executor later recomputes nothing before this point."""
+    lost executor later recomputes nothing before this point. The shuffle files of the write are
+    freed with its end, so a job of many steps holds those of one step at a time."""
     spark = df.sparkSession
     path = job_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
