@@ -188,19 +188,29 @@ def release_type(columns: list[str], types: dict[str, DataType], arrays: set[str
     return emitter.node_type(tree, [])
 
 
+def in_key_order(kind: DataType) -> DataType:
+    """The nested type with the fields of every object in alphabetical order."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, in_key_order(f.dataType)) for f in sorted(kind.fields, key=lambda f: f.name)])
+    return ArrayType(in_key_order(kind.elementType)) if isinstance(kind, ArrayType) else kind
+
+
 def unflatten(df: DataFrame, paths: list[str], arrays: set[str], lists: set[str] = frozenset(),
-              name: str = "release", keep: list[str] = ()) -> DataFrame:
+              name: str = "release", keep: list[str] = (), sort_keys: bool = False) -> DataFrame:
     """Nest the path-named ``paths`` of ``df`` into one struct column ``name``.
 
     ``arrays`` holds the schema paths (without slot numbers) that are arrays of objects, ``lists``
     the leaf paths whose ``;``-separated text becomes an array of strings. Leaf types are taken
     from ``df``; cast the columns beforehand to type the document. ``keep`` columns are carried
-    along unchanged.
+    along unchanged. With ``sort_keys`` the fields of every object are in alphabetical order, so that
+    equal documents have equal JSON text.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     tree = _build_tree(paths, arrays)
     emitter = _Emitter(types, set(lists))
     target = emitter.node_type(tree, [])
+    if sort_keys:
+        target = in_key_order(target)
     nested = emitter.emit(tree, [], target)
     staged = df.select("*", *[F.expr(expr).alias(n) for n, expr in emitter.staged.items()])
     return staged.select(*[F.col(k) for k in keep], F.expr(nested).alias(name))

@@ -301,11 +301,11 @@ def typed_for_nesting(flat: DataFrame) -> DataFrame:
     return flat.withColumns({p: plain_decimal(F.col(f"`{p}`")) for p in AMOUNT_PATHS if p in flat.columns})
 
 
-def nest_releases(flat: DataFrame) -> DataFrame:
+def nest_releases(flat: DataFrame, sort_keys: bool = False) -> DataFrame:
     """One nested release per flat line, keeping the ordering, year and ordinal columns."""
     typed = typed_for_nesting(flat)
     return unflatten(typed, path_columns(flat), RELEASE_ARRAYS, RELEASE_LISTS,
-                     keep=ORDER_COLUMNS + ["year", "ordinal"])
+                     keep=ORDER_COLUMNS + ["year", "ordinal"], sort_keys=sort_keys)
 
 
 def notice_releases(raw: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -30,6 +30,7 @@ from tenderlake.functions.parsing import (
     space_split,
     when_equals,
 )
+from tenderlake.session import materialize
 from tenderlake.sources.tables import read_table
 
 # Purchasing releases are published under this OCID prefix (a dash is added before the key).
@@ -551,3 +552,27 @@ def execution_summary(contracts: DataFrame, po_lines: DataFrame, payments: DataF
 def contract_execution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each contract item agreed, beside what its contract ordered, invoiced and paid."""
     return execution_summary(*tables(spark, tables_dir, "contracts", "po_lines", "payments", "task_orders"))
+
+
+def small_purchases_in_reach(po_lines: DataFrame, projects: DataFrame, limit: int, days: int) -> DataFrame:
+    """Direct purchases below ``limit``, each with the number and total of its vendor's small purchases
+    of the ``days`` days that end with its own. ``is_split`` marks those that reach the limit together.
+
+    The sliding totals run over a vendor's days and not its purchases, so a vendor with many
+    purchases costs one row per day."""
+    own = po_lines.where("coalesce(outline_agreement, '') = '' and vendor <> '' and purchasing_document <> ''")
+    purchases = direct_lines(own, projects).groupBy("vendor", "purchasing_document").agg(
+        F.min("created_on").alias("created_on"), F.sum("gross_order_value").cast(TOTAL).alias("amount"))
+    small = materialize(purchases.where(F.col("created_on").isNotNull() & (F.col("amount") > 0) & (F.col("amount") < limit)), "small_purchases")
+    by_day = small.groupBy("vendor", "created_on").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+    reach = Window.partitionBy("vendor").orderBy(F.unix_date("created_on")).rangeBetween(1 - days, 0)
+    totals = by_day.select("vendor", "created_on", F.sum("n").over(reach).alias("window_count"),
+                           F.sum("total").over(reach).cast(DecimalType(38, 2)).alias("window_amount"))
+    return small.join(totals, ["vendor", "created_on"]).select(
+        "vendor", "purchasing_document", "created_on", "amount", "window_count", "window_amount",
+        ((F.col("window_count") >= 2) & (F.col("window_amount") >= limit)).alias("is_split"))
+
+
+def direct_purchase_splits(spark: SparkSession, tables_dir: str, limit: int = 150_000, days: int = 30) -> DataFrame:
+    """Direct purchases that may have been split to stay below the tendering limit."""
+    return small_purchases_in_reach(*tables(spark, tables_dir, "po_lines", "projects"), limit, days)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions import notices as N
 from tenderlake.functions.parsing import day_month_year, prefixed
 from tenderlake.operators.components import components
-from tenderlake.plans.notices import read_notices
+from tenderlake.plans.notices import ORDER_COLUMNS, clean_notices, nest_releases, path_columns, read_notices
 from tenderlake.session import materialize
 
 DATE_COLUMNS = ["publicatiedatum", "datum_gunning", "aanvang_opdracht", "voltooiing_opdracht", "sluitingsdatum_aanmelding",
@@ -95,6 +95,16 @@ def unreadable_values(notices: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("line_count")))
 
 
+def release_documents(notices: DataFrame) -> DataFrame:
+    """The JSON text of every line's release, and of its parties alone, with keys in alphabetical
+    order. Empty text counts as no value."""
+    flat = clean_notices(notices)
+    kinds = dict(flat.dtypes)
+    filled = flat.withColumns({c: F.nullif(F.col(f"`{c}`"), F.lit("")) for c in path_columns(flat) if kinds[c] == "string"})
+    return nest_releases(filled, sort_keys=True).select(
+        *ORDER_COLUMNS, F.to_json("release").alias("release"), F.to_json("release.parties").alias("parties"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs of (spark, tables_dir)
 # ---------------------------------------------------------------------------------------------
@@ -112,3 +122,8 @@ def notice_compiled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def notice_unreadable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the sheet holds that cleaning can't read, most useful before a year is published."""
     return unreadable_values(read_notices(spark, tables_dir))
+
+
+def notice_release_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every notice release as JSON text in a fixed key order, to compare whole documents."""
+    return release_documents(read_notices(spark, tables_dir))

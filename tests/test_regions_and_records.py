@@ -4,6 +4,7 @@ made-up rows with known answers."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import random
 from decimal import Decimal
@@ -138,3 +139,36 @@ def test_contract_totals_count_every_line_once(spark):
     tasks = table("task_orders", [{"contract_number": "3", "amount": Decimal(8)}, {"contract_number": "3", "amount": None}])
     got = [tuple(r)[5:] for r in purchases.execution_summary(contracts, lines, payments, tasks).orderBy("contract_number").collect()]
     assert got == [(None,) * 5, *[(Decimal(10), Decimal(1), Decimal(10), Decimal(4), Decimal(8))] * 2]
+
+
+def test_release_documents_merge_a_party_with_both_roles(spark):
+    rows = [{"id_publicatie": "1", "publicatiedatum": "1-1-2020", "nationaal_identificatienummer": "b", "naam_aanbestedende_dienst": "Stad/é",
+             "kvknummer": "b", "officiele_benaming": "Bedrijf", "mkb": "Ja", "naam_aanbesteding": ""},
+            {"id_publicatie": "2", "publicatiedatum": "1-1-2020", "nationaal_identificatienummer": "b", "officiele_benaming": "S", "mkb": "ja"},
+            {"id_publicatie": "3", "kvknummer": "k"}]
+    got = {r.sheet_row: r for r in records.release_documents(notices(spark, rows)).collect()}
+    assert [got[i].parties for i in (2, 3, 4)] == [
+        '[{"details":{"scale":"sme"},"id":"b","name":"Bedrijf","roles":["buyer","supplier"]}]',
+        '[{"id":"b","roles":["buyer"]},{"id":"S","name":"S","roles":["supplier"]}]', '[{"roles":["buyer"]},{"id":"k"}]']
+
+    def values(node):
+        inner = node.values() if isinstance(node, dict) else node if isinstance(node, list) else ()
+        return [node, *(v for n in inner for v in values(n))]
+
+    for row in got.values():
+        release = json.loads(row.release)
+        assert json.dumps(release["parties"], separators=(",", ":"), ensure_ascii=False) == row.parties
+        assert list(release) == sorted(release) and not any(v in (None, "", {}, []) for v in values(release))
+
+
+def test_split_purchases_reach_the_limit_within_days(spark):
+    schema = report_schema("po_lines")
+    day = dt.date(2024, 1, 1)
+    lines = [("v", "1", 0, 60), ("v", "1", 5, 10), ("v", "2", 29, 30), ("v", "3", 30, 30), ("v", "4", 30, 100), ("v", "5", 30, -1),
+             ("w", "6", 0, 99), ("v", "own", 30, 50), ("", "7", 0, 50), ("v", "8", None, 50)]
+    rows = [{"vendor": v, "purchasing_document": d, "created_on": None if n is None else day + dt.timedelta(n), "gross_order_value": Decimal(a)} for v, d, n, a in lines]
+    rows.append({**rows[0], "purchasing_document": "9", "outline_agreement": "o"})
+    po_lines = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+    projects = spark.createDataFrame([("own",), (None,)], "alternate_id_1 string")
+    got = {tuple(r)[1:2] + tuple(r)[4:] for r in purchases.small_purchases_in_reach(po_lines, projects, 100, 30).collect()}
+    assert got == {("1", 1, Decimal(70), False), ("2", 2, Decimal(100), True), ("3", 2, Decimal(60), False), ("6", 1, Decimal(99), False)}
