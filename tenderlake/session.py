@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from contextvars import ContextVar
+from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +54,32 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_dir(spark)}/tenderlake/{job}/{run_id or uuid.uuid4().hex}"
 
 
+class StoredTables:
+    """The tables that :func:`materialize` stores within a ``with`` block of this thread. Once all
+    that read them has been written, :meth:`remove` deletes them, and nothing else."""
+
+    def __init__(self) -> None:
+        self._made: list[str] = []
+
+    def __enter__(self) -> StoredTables:
+        self._outer = noting.set(self)
+        return self
+
+    def __exit__(self, kind: type[BaseException] | None, error: BaseException | None, trace: TracebackType | None) -> None:
+        noting.reset(self._outer)
+
+    def note(self, path: str) -> None:
+        self._made.append(path)
+
+    def remove(self, spark: SparkSession) -> None:
+        while self._made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._made.pop())
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+noting: ContextVar[StoredTables | None] = ContextVar("noting", default=None)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder below the shared folder and return the table
     read back. A result used more than once is then computed once, and its lineage is cut: a
@@ -68,4 +96,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
             spark.conf.unset(SHUFFLE_CLEANUP)
         else:
             spark.conf.set(SHUFFLE_CLEANUP, before)
+    if tables := noting.get():
+        tables.note(path)
     return spark.read.parquet(path)
