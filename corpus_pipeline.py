@@ -1,11 +1,17 @@
 """Prepare a corpus for training: from raw documents to packed sequences.
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet to the
-session's shared folder and read again, so a lost executor repeats one stage at most.
+session's shared folder and read again, so a lost executor repeats one stage at most. A stage that
+begins removes the intermediate tables of the one before in its thread: call it only once that one's
+result has been written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +21,29 @@ from tenderlake.llm.language_id import UNKNOWN, identify, profiles
 from tenderlake.llm.packing import packed
 from tenderlake.llm.passages import without_repeats
 from tenderlake.llm.queries import tokenizer_file
-from tenderlake.session import materialize
+from tenderlake.session import StoredTables, materialize
 from tenderlake.sources.tables import read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+# What the latest stage stored for its own use.
+intermediate: ContextVar[StoredTables | None] = ContextVar("intermediate", default=None)
+
+
+def staged(stage: Stage) -> Stage:
+    """The stage, freeing first what the one before stored for its own use."""
+
+    @wraps(stage)
+    def begun(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if before := intermediate.get():
+            before.remove(spark)
+        with StoredTables() as tables:
+            intermediate.set(tables)
+            return stage(spark, docs, sf_dir)
+
+    return begun
+
 
+@staged
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised, and label those that have none.
 
@@ -37,6 +62,7 @@ def numbered(docs: DataFrame) -> DataFrame:
     return materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
 
 
+@staged
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of equal texts."""
     rows = numbered(docs)
@@ -44,6 +70,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
+@staged
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every class of similar ones, that with the smallest id."""
     rows = numbered(docs)
@@ -52,12 +79,14 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
+@staged
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that another document keeps, and drop documents of which nothing is left."""
     cut = without_repeats(docs).where("size(removed) = 0 or text <> ''")
     return cut.withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
+@staged
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise what is left and pack it into sequences of 2048 tokens."""
     return packed(docs, tokenizer_file("byte_bpe_50k.json"))
