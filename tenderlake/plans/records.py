@@ -3,7 +3,7 @@ sheet holds that can't be read."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions import notices as N
@@ -19,6 +19,10 @@ ANSWER_COLUMNS = ["digitaal_via_platform", "betreft_uitbesteding", "inclusief_bt
                   "tegen_betaling_documenten_verkrijgen", "inlichtingen_elektronische_veiling", "gpa", "mkb"]
 LABELS = {"voorbehouden_voor_beroepsgroep": N.RESERVED_PARTICIPATION_CODES, "type_opdracht": N.CATEGORY_CODES,
           "hoofdgunningscriterium": N.AWARD_CRITERIA_CODES, "procedure": N.PROCUREMENT_METHOD_CODES}
+# The fields of a process whose changes are worth knowing.
+VERSIONED_COLUMNS = ["naam_aanbesteding", "omschrijving_aanbesteding", "naam_aanbestedende_dienst", "procedure", "type_opdracht",
+                     "hoofdgunningscriterium", "sluitingsdatum_aanmelding", "sluitingsdatum_aanbesteding", "aanvang_opdracht",
+                     "voltooiing_opdracht", "oorspronkelijk_geraamde_waarde_bedrag"]
 # A plain number, and what may follow it: a percent sign with any further text.
 NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
 SHARE = r"(?s)\A" + NUMBER + r"(%.*)?\z"
@@ -77,6 +81,24 @@ def compiled_records(notices: DataFrame) -> DataFrame:
         listed("supplier", F.struct(F.col("key").alias("id"), F.col("value").alias("name"))).alias("suppliers"))
 
 
+def versioned_values(notices: DataFrame, fields: list[str] = VERSIONED_COLUMNS) -> DataFrame:
+    """Every value that each of a process's ``fields`` ever had, in order, with the line that brought
+    it. Nulls change nothing; a value that returns after another is a new version.
+
+    Unchanged values are dropped within each day first, so that of a process with very many notices
+    only the changes are ordered together."""
+    filled = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("field"), F.col(c).alias("value"))) for c in fields]))
+    lines = notices.select(prefixed(N.NOTICE_OCID_PREFIX, F.coalesce("platform_kenmerk", "aanbesteding_id")).alias("ocid"), F.inline(filled),
+                           "id_publicatie", day_month_year("publicatiedatum").alias("date"), "sheet_file", "sheet_row")
+    whole = Window.partitionBy("ocid", "field").orderBy("date", "sheet_file", "sheet_row")
+    by_day = Window.partitionBy("ocid", "field", "date").orderBy("sheet_file", "sheet_row")
+    changes = lines.where("ocid is not null")
+    for order in (by_day, whole):
+        changes = changes.withColumn("before", F.lag("value").over(order)).where("before is null or value <> before")
+    return changes.select("ocid", "field", (F.row_number().over(whole) - 1).cast("long").alias("version"), "value",
+                          "id_publicatie", "date", "sheet_file", "sheet_row")
+
+
 def readable() -> dict[str, Column]:
     """For every column that cleaning reads, whether its value can be read."""
     rules = {c: day_month_year(c).isNotNull() for c in DATE_COLUMNS}
@@ -127,3 +149,8 @@ def notice_unreadable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def notice_release_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every notice release as JSON text in a fixed key order, to compare whole documents."""
     return release_documents(read_notices(spark, tables_dir))
+
+
+def notice_versioned_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the main fields of every contracting process changed, such as moved deadlines."""
+    return versioned_values(read_notices(spark, tables_dir))

@@ -1,8 +1,9 @@
-"""Analysis of districts: where they lie, their indicators by region and their composite risk."""
+"""Analysis of districts: where they lie, their indicators by region and month, their composite risk
+and where high risks meet."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.operators.locating import points_in_areas
@@ -12,6 +13,7 @@ from tenderlake.sources.tables import read_table
 # Factors that raise the composite risk, and the one that lowers it.
 RAISING = ["hazard_index", "exposure_index", "fragility_index"]
 LOWERING = "coping_capacity"
+LAST_PERIOD = "2026_03"
 
 
 def located_districts(geo_units: DataFrame) -> DataFrame:
@@ -66,6 +68,63 @@ def topsis(factors: DataFrame, weights: dict[str, float] | None = None) -> DataF
     return near.select("geo_code", "period", F.expr("try_divide(to_low, to_low + to_high)").alias("score"))
 
 
+def months_until(last_period: str, months: int) -> list[str]:
+    """The ``months`` calendar months ending with ``last_period``, as yyyy_MM."""
+    year, month = (int(part) for part in last_period.split("_"))
+    numbers = range(12 * year + month - months, 12 * year + month)
+    return [f"{n // 12:04d}_{n % 12 + 1:02d}" for n in numbers]
+
+
+def monthly_series(values: DataFrame, geo_units: DataFrame, slugs: list[str], periods: list[str]) -> DataFrame:
+    """One row per department or district, slug and period. A month without a value takes that of
+    the latest earlier period that has one, named in ``source_period``."""
+    code = F.when(F.col("layer") == "departments", F.col("dpto")).when(F.col("layer") == "districts", F.col("unique_id"))
+    regions = geo_units.select(code.alias("geo_code")).where("geo_code is not null").distinct()
+    series = (regions.withColumn("slug", F.explode(F.lit(slugs).cast("array<string>")))
+              .withColumn("period", F.explode(F.lit(periods).cast("array<string>"))))
+    columns = [slug_column(s) for s in slugs if slug_column(s) in values.columns]
+    averaged = (values.where(F.col("period").isin(periods)).groupBy("geo_code", "period")
+                .agg(F.count(F.lit(1)).alias("rows"), *(F.avg(c).alias(c) for c in columns)))
+    known = values_long(averaged, slugs).withColumn("own", F.struct("value", F.col("period").alias("source_period"))).drop("value")
+    so_far = Window.partitionBy("geo_code", "slug").orderBy("period")
+    return (series.join(known, ["geo_code", "slug", "period"], "left")
+            .withColumn("latest", F.last("own", ignorenulls=True).over(so_far)).select("geo_code", "slug", "period", "latest.*"))
+
+
+def neighbours(places: DataFrame, distance: float) -> DataFrame:
+    """(``feature_id``, ``near``) of all places (``feature_id``, ``x``, ``y``) at most ``distance``
+    apart, each with itself. Places meet in the cells of a grid, never all with all."""
+    # A little wider than the distance, so that rounding can't part neighbours by two cells.
+    cell = 1.001 * distance
+    placed = places.select("feature_id", "x", "y", F.floor(F.col("x") / cell).alias("column"), F.floor(F.col("y") / cell).alias("row"))
+    around = (placed.withColumn("column", F.explode(F.sequence(F.col("column") - 1, F.col("column") + 1)))
+              .withColumn("row", F.explode(F.sequence(F.col("row") - 1, F.col("row") + 1))))
+    others = placed.toDF("near", "near_x", "near_y", "column", "row")
+    close = F.hypot(F.col("x") - F.col("near_x"), F.col("y") - F.col("near_y")) <= distance
+    found = around.join(others, ["column", "row"]).where(close & (F.col("feature_id") != F.col("near")))
+    return found.select("feature_id", "near").union(places.select("feature_id", "feature_id"))
+
+
+def hotspots(geo_units: DataFrame, values: DataFrame, distance: float) -> DataFrame:
+    """The Getis-Ord statistic of every district and period with a risk: by how many standard
+    deviations the risks of its neighbourhood, itself included, sum up to more than expected."""
+    points = F.flatten(F.flatten("coordinates"))
+    xs, ys = F.transform(points, lambda p: p[0]), F.transform(points, lambda p: p[1])
+    districts = geo_units.where("layer = 'districts'").select(
+        "feature_id", "unique_id", ((F.array_min(xs) + F.array_max(xs)) / 2).alias("x"), ((F.array_min(ys) + F.array_max(ys)) / 2).alias("y"))
+    risks = (values.groupBy(F.col("geo_code").alias("unique_id"), "period").agg(F.avg("overall_risk").alias("risk"))
+             .where("risk is not null"))
+    rows = districts.join(risks, "unique_id").select("feature_id", "unique_id", "period", "risk")
+    sums = (neighbours(districts, distance).join(rows.select(F.col("feature_id").alias("near"), "period", "risk"), "near")
+            .groupBy("feature_id", "period").agg(F.count(F.lit(1)).alias("neighbour_count"), F.sum("risk").alias("near_risk")))
+    stats = rows.groupBy("period").agg(F.count(F.lit(1)).alias("n"), F.avg("risk").alias("mean"), F.stddev_pop("risk").alias("spread"),
+                                       (F.min("risk") < F.max("risk")).alias("varied"))
+    k, n = F.col("neighbour_count"), F.col("n")
+    score = (F.col("near_risk") - k * F.col("mean")) / (F.col("spread") * F.sqrt(k * (n - k) / (n - 1)))
+    return (rows.join(sums, ["feature_id", "period"]).join(stats, "period")
+            .select("feature_id", "unique_id", "period", "risk", "neighbour_count", F.when(F.col("varied") & (k < n), score).alias("z_score")))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs of (spark, tables_dir)
 # ---------------------------------------------------------------------------------------------
@@ -87,3 +146,18 @@ def risk_topsis_scores(spark: SparkSession, tables_dir: str, weights: dict[str,
     districts = read_table(spark, tables_dir, "geo_units").where("layer = 'districts'").select(F.col("unique_id").alias("geo_code"))
     values = read_table(spark, tables_dir, "indicator_values").dropna(subset=[*RAISING, LOWERING])
     return topsis(values.join(districts, "geo_code", "left_semi"), weights)
+
+
+def indicator_monthly_series(spark: SparkSession, tables_dir: str, last_period: str = LAST_PERIOD, months: int = 12,
+                             whitelist: list[str] = WHITELIST) -> DataFrame:
+    """The complete monthly series of the kept indicators for charts and maps, with the month that
+    each value comes from."""
+    slugs = kept_slugs(read_table(spark, tables_dir, "indicators"), whitelist)
+    return monthly_series(read_table(spark, tables_dir, "indicator_values"), read_table(spark, tables_dir, "geo_units"), slugs,
+                          months_until(last_period, months))
+
+
+def risk_hotspots(spark: SparkSession, tables_dir: str, distance: float = 0.3) -> DataFrame:
+    """Where neighbouring districts together have unusually high or low risk each month. The
+    ``distance`` is in degrees and above 0."""
+    return hotspots(read_table(spark, tables_dir, "geo_units"), read_table(spark, tables_dir, "indicator_values"), distance)

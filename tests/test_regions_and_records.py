@@ -172,3 +172,50 @@ def test_split_purchases_reach_the_limit_within_days(spark):
     projects = spark.createDataFrame([("own",), (None,)], "alternate_id_1 string")
     got = {tuple(r)[1:2] + tuple(r)[4:] for r in purchases.small_purchases_in_reach(po_lines, projects, 100, 30).collect()}
     assert got == {("1", 1, Decimal(70), False), ("2", 2, Decimal(100), True), ("3", 2, Decimal(60), False), ("6", 1, Decimal(99), False)}
+
+
+def test_missing_months_take_the_latest_earlier_value(spark):
+    assert regions.months_until("2026_02", 4) == ["2025_11", "2025_12", "2026_01", "2026_02"]
+    geo = spark.createDataFrame([(1, "departments", "01", None, []), (2, "districts", "01", "d1", []), (3, "districts", None, None, [])], GEO)
+    values = spark.createDataFrame([("d1", "2025_10", 9.0), ("d1", "2025_12", 2.0), ("d1", "2025_12", 4.0), ("d1", "2025_12", None),
+                                    ("d1", "2026_01", None), ("d1", "2026_02", 5.0), ("other", "2025_11", 1.0)], "geo_code string, period string, a_b double")
+    found = regions.monthly_series(values, geo, ["a-b", "absent"], regions.months_until("2026_02", 4)).collect()
+    assert len(found) == 16 and {r.geo_code for r in found} == {"01", "d1"}
+    series = sorted((r.period, r.value, r.source_period) for r in found if (r.geo_code, r.slug) == ("d1", "a-b"))
+    assert series == [("2025_11", None, None), ("2025_12", 3.0, "2025_12"), ("2026_01", 3.0, "2025_12"), ("2026_02", 5.0, "2026_02")]
+    assert all(r.value is None and r.source_period is None for r in found if (r.geo_code, r.slug) != ("d1", "a-b"))
+
+
+def test_hotspots_equal_the_statistic_over_all_pairs(spark):
+    rng = random.Random(4)
+    corners = [(rng.uniform(-1, 1), rng.uniform(-1, 1)) for _ in range(40)] + [(-0.3, 0.0), (0.0, 0.0), (9.0, 9.0)]
+    geo = [(i, "districts", None, f"d{i}", [[square(x, y, 0.25)]]) for i, (x, y) in enumerate(corners)]
+    risks = {(i, p): rng.uniform(0, 5) for i in range(len(corners)) for p in ("m1", "m2") if rng.random() < 0.8}
+    rows = [(f"d{i}", p, r + d) for (i, p), r in risks.items() for d in (-0.5, 0.5)]
+    rows += [("d0", "alone", 1.0), ("d1", "same", 2.0), ("d42", "same", 2.0), ("d2", "m1", None), ("unknown", "m1", 5.0)]
+    risks |= {(0, "alone"): 1.0, (1, "same"): 2.0, (42, "same"): 2.0}
+    found = regions.hotspots(spark.createDataFrame(geo, GEO), spark.createDataFrame(rows, "geo_code string, period string, overall_risk double"), 0.4)
+    got = {(r.feature_id, r.period): r for r in found.collect()}
+    assert got.keys() == risks.keys()
+    for (i, period), row in got.items():
+        month = {j: r for (j, p), r in risks.items() if p == period}
+        near = [r for j, r in month.items() if math.dist(corners[i], corners[j]) <= 0.4]
+        n, k, mean = len(month), len(near), sum(month.values()) / len(month)
+        assert row.neighbour_count == k and row.risk == pytest.approx(month[i])
+        if period in ("alone", "same"):
+            assert row.z_score is None
+        else:
+            spread = math.sqrt(sum((r - mean) ** 2 for r in month.values()) / n)
+            assert row.z_score == pytest.approx((sum(near) - k * mean) / (spread * math.sqrt(k * (n - k) / (n - 1))))
+
+
+def test_versions_hold_every_change_of_a_field(spark):
+    lines = [("A", None, "n1", "1-2-2024", 1, "10-3-2024"), ("A", None, "n1", "1-2-2024", 1, "10-3-2024"), ("A", "Z", "n2", "1-2-2024", 2, None),
+             (None, "A", "n3", "15-2-2024", 3, "10-3-2024"), ("A", None, "n4", "2-3-2024", 4, "20-3-2024"), ("A", None, "n5", "3-3-2024", 5, "10-3-2024"),
+             ("A", None, "n6", "no date", 6, "1-3-2024"), (None, None, "n7", "1-1-2024", 7, "1-1-2024")]
+    notices = spark.createDataFrame([(*line, "s") for line in lines], "platform_kenmerk string, aanbesteding_id string, id_publicatie string, "
+                                    "publicatiedatum string, sheet_row long, deadline string, sheet_file string")
+    found = records.versioned_values(notices, ["deadline"]).orderBy("version").collect()
+    assert [(r.version, r.value, r.id_publicatie) for r in found] == [
+        (0, "1-3-2024", "n6"), (1, "10-3-2024", "n1"), (2, "20-3-2024", "n4"), (3, "10-3-2024", "n5")]
+    assert {(r.ocid, r.field) for r in found} == {("ocds-1l04xe-A", "deadline")} and found[1].date == dt.date(2024, 2, 1)
