@@ -3,11 +3,13 @@ sheet holds that can't be read."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions import notices as N
-from tenderlake.functions.parsing import day_month_year, prefixed
+from tenderlake.functions.parsing import code_map, day_month_year, prefixed
 from tenderlake.operators.components import components
 from tenderlake.plans.notices import ORDER_COLUMNS, clean_notices, nest_releases, path_columns, read_notices
 from tenderlake.session import materialize
@@ -23,6 +25,8 @@ LABELS = {"voorbehouden_voor_beroepsgroep": N.RESERVED_PARTICIPATION_CODES, "typ
 VERSIONED_COLUMNS = ["naam_aanbesteding", "omschrijving_aanbesteding", "naam_aanbestedende_dienst", "procedure", "type_opdracht",
                      "hoofdgunningscriterium", "sluitingsdatum_aanmelding", "sluitingsdatum_aanbesteding", "aanvang_opdracht",
                      "voltooiing_opdracht", "oorspronkelijk_geraamde_waarde_bedrag"]
+# What yearly figures are broken down by.
+DIMENSIONS = ["year", "category", "procedure", "buyer_type"]
 # A plain number, and what may follow it: a percent sign with any further text.
 NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
 SHARE = r"(?s)\A" + NUMBER + r"(%.*)?\z"
@@ -99,6 +103,47 @@ def versioned_values(notices: DataFrame, fields: list[str] = VERSIONED_COLUMNS)
                           "id_publicatie", "date", "sheet_file", "sheet_row")
 
 
+def medians(amounts: DataFrame) -> DataFrame:
+    """The exact median of every ``cell`` of (``cell``, ``amount``).
+
+    Amounts are counted in steps of about one percent first. Only the steps that hold a middle
+    amount are then sorted, so no task holds all amounts of a large cell."""
+    step = F.floor(100 * F.signum("amount") * F.log1p(F.abs("amount")))
+    counted = amounts.groupBy("cell", "amount").agg(F.count(F.lit(1)).alias("n")).withColumn("step", step)
+    whole = Window.partitionBy("cell")
+    steps = (counted.groupBy("cell", "step").agg(F.sum("n").alias("held")).withColumn("total", F.sum("held").over(whole))
+             .withColumn("before", F.sum("held").over(whole.orderBy("step")) - F.col("held"))
+             .withColumn("low", F.floor((F.col("total") - 1) / 2)).withColumn("high", F.floor(F.col("total") / 2))
+             .where("before <= high and before + held > low").select("cell", "step", "before", "low", "high"))
+    up_to = F.col("before") + F.sum("n").over(Window.partitionBy("cell", "step").orderBy("amount"))
+    ranked = counted.join(steps, ["cell", "step"]).withColumn("up_to", up_to)
+    at = [F.max(F.when((F.col("up_to") > F.col(rank)) & (F.col("up_to") - F.col("n") <= F.col(rank)), F.col("amount"))) for rank in ("low", "high")]
+    return ranked.groupBy("cell").agg(((at[0] + at[1]) / 2).alias("median_amount"))
+
+
+def yearly_figures(notices: DataFrame) -> DataFrame:
+    """Notices, processes, suppliers, awards and the median award in euros, for every combination of
+    year, category, procedure and type of buyer, and for all totals over them.
+
+    Repeated facts are dropped before they are copied to the totals, and again within each."""
+    supplier = F.coalesce("kvknummer", "officiele_benaming")
+    award = ["id_publicatie", "perceel_id", supplier, "waarde_bedrag", "waarde_valuta"]
+    kinds = {"notice": F.array("id_publicatie"), "process": F.array(F.coalesce("platform_kenmerk", "aanbesteding_id")),
+             "supplier": F.array(supplier), "award": F.when(supplier.isNotNull(), F.array(*award))}
+    facts = F.array(*[F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in kinds.items()])
+    lines = notices.select(F.year(day_month_year("publicatiedatum")).alias("year"), code_map("type_opdracht", N.CATEGORY_CODES).alias("category"),
+                           "procedure", F.col("soort_aanbestedende_dienst").alias("buyer_type"), F.inline(facts)).distinct()
+    subsets = [subset for size in range(len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)]
+    empty = dict.fromkeys(DIMENSIONS, F.lit(None).cast("string")) | {"year": F.lit(None).cast("int")}
+    cells = F.array(*[F.struct(F.lit(",".join(subset)).alias("level"), *((F.col(d) if d in subset else empty[d]).alias(d) for d in DIMENSIONS))
+                      for subset in subsets])
+    each = lines.select(F.explode(cells).alias("cell"), "kind", "key").distinct()
+    counts = each.groupBy("cell").agg(*(F.count_if((F.col("kind") == kind) & (F.element_at("key", 1).isNotNull())).alias(f"{kind}_count") for kind in kinds))
+    in_euros = (F.col("kind") == "award") & (F.element_at("key", 5) == "EUR") & F.element_at("key", 4).rlike(rf"\A{NUMBER}\z")
+    amounts = each.where(in_euros).select("cell", F.col("key")[3].try_cast("double").alias("amount"))
+    return counts.join(medians(amounts), "cell", "left").select("cell.*", *(f"{kind}_count" for kind in kinds), "median_amount")
+
+
 def readable() -> dict[str, Column]:
     """For every column that cleaning reads, whether its value can be read."""
     rules = {c: day_month_year(c).isNotNull() for c in DATE_COLUMNS}
@@ -154,3 +199,8 @@ def notice_release_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def notice_versioned_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the main fields of every contracting process changed, such as moved deadlines."""
     return versioned_values(read_notices(spark, tables_dir))
+
+
+def notice_yearly_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly tendering figures, broken down in every way and in total."""
+    return yearly_figures(read_notices(spark, tables_dir))

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import math
 import random
+import statistics
 from decimal import Decimal
 
 import pytest
@@ -219,3 +220,26 @@ def test_versions_hold_every_change_of_a_field(spark):
     assert [(r.version, r.value, r.id_publicatie) for r in found] == [
         (0, "1-3-2024", "n6"), (1, "10-3-2024", "n1"), (2, "20-3-2024", "n4"), (3, "10-3-2024", "n5")]
     assert {(r.ocid, r.field) for r in found} == {("ocds-1l04xe-A", "deadline")} and found[1].date == dt.date(2024, 2, 1)
+
+
+def test_medians_equal_those_of_sorted_amounts(spark):
+    rng = random.Random(8)
+    amounts = {cell: [rng.choice([0.0, -5.0, 7.0, rng.uniform(-9, 1e6)]) for _ in range(size)] for cell, size in (("a", 1), ("b", 2), ("c", 301), ("d", 400))}
+    found = records.medians(spark.createDataFrame([(c, a) for c, of in amounts.items() for a in of], "cell string, amount double"))
+    assert {r.cell: r.median_amount for r in found.collect()} == pytest.approx({c: statistics.median(of) for c, of in amounts.items()})
+
+
+def test_yearly_figures_count_each_thing_once_in_every_total(spark):
+    names = ["id_publicatie", "platform_kenmerk", "aanbesteding_id", "publicatiedatum", "type_opdracht", "procedure", "soort_aanbestedende_dienst",
+             "perceel_id", "kvknummer", "officiele_benaming", "waarde_bedrag", "waarde_valuta"]
+    first = ("n1", "P", None, "1-2-2024", "Werken", "Openbaar", None, "1", "k1", "One", "100", "EUR")
+    lines = [first, first, (*first[:4], "Diensten", *first[5:]), ("n2", None, "P", "1-2-2023", "werken", "Openbaar", "Gemeente", None, None, "Two", "50.5", "EUR"),
+             ("n3", None, None, None, None, None, None, None, None, None, "7", "EUR"), ("n4", "Q", None, "3-3-2023", None, "Openbaar", None, "1", "k1", None, "9", "USD")]
+    notices = spark.createDataFrame(lines, ", ".join(f"{n} string" for n in names))
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in records.yearly_figures(notices).collect()}
+    assert found["", None, None, None, None] == (4, 2, 2, 3, 75.25)
+    assert found["year", 2023, None, None, None] == (2, 2, 2, 2, 50.5)
+    assert found["year", None, None, None, None] == (1, 0, 0, 0, None)
+    assert found["category", None, "works", None, None] == found["category", None, "services", None, None] == (1, 1, 1, 1, 100.0)
+    assert found["year,procedure", 2024, None, "Openbaar", None] == (1, 1, 1, 1, 100.0)
+    assert len({key[0] for key in found}) == 16
