@@ -25,18 +25,18 @@ def sheet_ordinal(df: DataFrame, group: Column | str, file_col: str = "sheet_fil
     partitioning of ``df``.
     """
     group_col = F.col(group) if isinstance(group, str) else group
-    keyed = (df.withColumn("_grp", F.coalesce(group_col.cast("int"), F.lit(_NULL_GROUP)))
-               .withColumn("_bucket", F.floor(F.col(row_col) / F.lit(bucket_rows))))
-    counts = keyed.groupBy("_grp", file_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_grp").orderBy(file_col, "_bucket").rowsBetween(
+    # One key column for the window and the join, so the lines are shuffled once for both. Null fields
+    # of a struct are equal, so a line without a file or row is numbered too (nulls sort first).
+    bucket = F.struct(F.coalesce(group_col.cast("int"), F.lit(_NULL_GROUP)).alias("grp"), F.col(file_col).alias("file"),
+                      F.floor(F.col(row_col) / F.lit(bucket_rows)).alias("nth"))
+    keyed = df.withColumn("_bucket", bucket)
+    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_bucket.grp").orderBy("_bucket.file", "_bucket.nth").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("_grp").alias("_o_grp"), F.col(file_col).alias("_o_file"),
-                            F.col("_bucket").alias("_o_bucket"),
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # Null-safe keys, so a line without a file or row is numbered too (nulls sort first).
-    on = (keyed["_grp"].eqNullSafe(offsets["_o_grp"]) & keyed[file_col].eqNullSafe(offsets["_o_file"])
-          & keyed["_bucket"].eqNullSafe(offsets["_o_bucket"]))
-    within = Window.partitionBy("_grp", file_col, "_bucket").orderBy(row_col)
-    return (keyed.join(offsets, on, "inner")
-                 .withColumn(name, (F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
-                 .drop("_grp", "_bucket", "_offset", "_o_grp", "_o_file", "_o_bucket"))
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(row_col)
+    # Numbered before the join, which then finds the lines sorted.
+    numbered = keyed.withColumn("_nth", F.row_number().over(within))
+    return (numbered.join(offsets, "_bucket")
+                    .withColumn(name, (F.col("_offset") + F.col("_nth") - 1).cast("long"))
+                    .drop("_bucket", "_offset", "_nth"))

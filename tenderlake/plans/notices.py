@@ -327,7 +327,9 @@ def package_notice_releases(releases: DataFrame, max_releases: int = 10000,
     ``extensions`` names the schema extensions to declare."""
     meta = {"uri": uri, "publisher": publisher, "published_date": _published_date(published_on),
             "extensions": list(extensions)}
-    return package_documents(releases, "year", "ordinal", max_releases, meta, extra={"version": "1.1"})
+    # As text a release takes far less room in the shuffle than as a wide struct of mostly nulls.
+    texts = releases.select("year", "ordinal", F.to_json("release").alias("release"))
+    return package_documents(texts, "year", "ordinal", max_releases, meta, extra={"version": "1.1"}, json_releases=True)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -227,3 +227,19 @@ def test_nested_arrays_keep_filled_slots_in_order(spark, sf001):
             assert len(parties) == 1 and parties[0]["roles"] == ["buyer", "supplier"]
         elif supplier is not None or r["parties/1/name"] is not None:
             assert len(parties) == 2
+
+
+def test_numbering_shuffles_the_lines_once(spark):
+    rows = [("a.xlsx", i, 2020 + i % 2, f"text {i}") for i in range(9)]
+    df = spark.createDataFrame(rows, "sheet_file string, sheet_row long, year int, text string")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        plan = sheet_ordinal(df, "year")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    # One for the lines; the others carry the counts of the buckets.
+    assert plan.count("Exchange hashpartitioning") <= 4
