@@ -7,9 +7,27 @@ complete package; the memory of a task is bounded by the chunk size, not the dat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PACKAGE_END = "]}"
+
+
+def package_fields(meta: dict, extra: dict | None = None) -> list[Column]:
+    """The fields of a package ahead of its releases."""
+    fields = [F.lit(meta["uri"]).alias("uri"),
+              F.lit(meta["published_date"]).alias("publishedDate"),
+              F.struct(F.lit(meta["publisher"]).alias("name")).alias("publisher")]
+    for key, value in (extra or {}).items():
+        fields.append(F.lit(value).alias(key))
+    fields.append(F.array(*[F.lit(e) for e in meta.get("extensions", [])]).alias("extensions"))
+    return fields
+
+
+def package_head(meta: dict, extra: dict | None = None) -> Column:
+    """The JSON text of a package up to its first release."""
+    return F.concat(F.rtrim(F.to_json(F.struct(*package_fields(meta, extra))), F.lit("}")), F.lit(',"releases":['))
+
 
 def package_documents(releases: DataFrame, by: str, ordinal: str, max_releases: int,
                       meta: dict, release: str = "release", extra: dict | None = None,
@@ -26,17 +44,11 @@ def package_documents(releases: DataFrame, by: str, ordinal: str, max_releases:
     grouped = releases.groupBy(F.col(by), chunk).agg(
         F.count(F.lit(1)).alias("release_count"),
         F.sort_array(F.collect_list(F.struct(F.col(ordinal).alias("k"), F.col(release).alias("r")))).alias("_items"))
-    fields = [F.lit(meta["uri"]).alias("uri"),
-              F.lit(meta["published_date"]).alias("publishedDate"),
-              F.struct(F.lit(meta["publisher"]).alias("name")).alias("publisher")]
-    for key, value in (extra or {}).items():
-        fields.append(F.lit(value).alias(key))
-    fields.append(F.array(*[F.lit(e) for e in meta.get("extensions", [])]).alias("extensions"))
+    fields = package_fields(meta, extra)
     if json_releases:
-        head = F.to_json(F.struct(*fields))
         body = F.array_join(F.transform("_items", lambda x: x["r"]), ",")
-        document = F.concat(F.expr("substring(_head, 1, length(_head) - 1)"), F.lit(',"releases":['), body, F.lit("]}"))
-        return grouped.withColumn("_head", head).select(by, "chunk", "release_count", document.alias("document"))
+        document = F.concat(package_head(meta, extra), body, F.lit(PACKAGE_END))
+        return grouped.select(by, "chunk", "release_count", document.alias("document"))
     fields.append(F.transform("_items", lambda x: x["r"]).alias("releases"))
     return grouped.select(by, "chunk", "release_count", F.to_json(F.struct(*fields)).alias("document"))
 

@@ -171,6 +171,36 @@ def test_hot_release_is_published_whole(spark, tmp_path):
     assert list(itertools.chain(*[[a["id"] for a in r1["awards"]]])) == ["30000001-0", "30000001-1"]
 
 
+def test_long_release_is_written_in_parts_of_bounded_length(spark, tmp_path):
+    projects, contracts, payments, _, task_orders, quotes = _fanout_tables(spark)
+    # Made-up order lines of one hot contract.
+    po_lines = table(spark, "po_lines", [{"purchasing_document": f"45{i:03}", "item": "10", "outline_agreement": "30000001",
+                                          "short_text": "]}, {[" * (i % 3)} for i in range(200)])
+    for name, df in [("projects", projects), ("contracts", contracts), ("payments", payments),
+                     ("po_lines", po_lines), ("task_orders", task_orders), ("quotes", quotes),
+                     ("lookups", lookups(spark, [{"list_name": "bureau", "code": "X"}]))]:
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def releases(**lengths):
+        rows = R.purchase_release_packages(spark, str(tmp_path), out_dir=tempfile.mkdtemp(prefix="run-"), max_releases=50,
+                                           published_on="2024-01-02", **lengths).collect()
+        packages: dict = {}
+        for r in sorted(rows, key=lambda r: r.part):
+            packages.setdefault((r.bucket, r.chunk, r.parts), []).append(r.document)
+        assert all(len(texts) <= parts for (_, _, parts), texts in packages.items())
+        found = [r for texts in packages.values() for r in json.loads("".join(texts))["releases"]]
+        for r in found:
+            r["purchaseOrders"] = sorted(r.get("purchaseOrders", []), key=lambda o: o["id"])
+        return max(len(r.document) for r in rows), len(rows) - len(packages), sorted(found, key=lambda r: r["id"])
+
+    longest, more, whole = releases()
+    assert more == 0 and longest > 20_000 and len(whole) == 202
+    assert [len(r["purchaseOrders"]) for r in whole if r["id"] == "r1"] == [200]
+    longest, more, joined = releases(piece_length=1000, part_length=4000)
+    assert more > 4 and longest < 8000
+    assert joined == whole
+
+
 def test_exclude_keys_drops_blocked_and_null_keys(spark):
     df = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
     assert sorted(r.k for r in P.exclude_keys(df, "k", ["b"]).collect()) == ["a"]
