@@ -205,7 +205,8 @@ def indicator_values_long(spark: SparkSession, tables_dir: str, whitelist: list[
     target = out_dir or job_dir(spark, "indicator_values")
     (long.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("period").parquet(target))
-    return spark.read.schema(LONG_VALUES).parquet(target)
+    # Read back, the column of the folders comes last.
+    return spark.read.schema(LONG_VALUES).parquet(target).select("geo_code", "period", "slug", "value")
 
 
 def indicator_period_slice(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
