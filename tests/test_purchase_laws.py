@@ -94,6 +94,25 @@ def test_rows_of_a_hot_contract_are_built_in_many_tasks(spark):
             spark.conf.set(key, value)
 
 
+def test_joined_rows_of_the_outline_view_are_in_order_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(S, "ARRAY_ROWS", 2)
+    projects, contracts, payments, po_lines, task_orders, quotes = _fanout_tables(spark)
+    others = table(spark, "projects", [{"req_nbr": f"q{i}", "alternate_id_1": "30000001" if i % 2 else None} for i in range(9)] + [{"req_nbr": "r1", "alternate_id_1": "30000002"}])
+    view = S.outline_view(projects.union(others), contracts, payments, po_lines, task_orders, quotes, lookups(spark, []))
+    rows = view.select("`Requisition Header Table (REQ_NBR)`", "`Contract Listing Report (Item)`", "`Contract Status Report (OBSERVATION ID)`",
+                       "`PO Listing Report (Purchasing Document)`", "`Quotes per bid (Quote Number)`").collect()
+    keys = [r[0] or "" for r in rows]
+    assert keys == sorted(keys)
+    children = list(itertools.product("01", [f"o{i}2020-01-0{i + 1}" for i in range(3)], [f"45{i}" for i in range(4)]))
+    none = (None, None, None)
+    want = [("r1", *c, q) for c in children for q in ("q1", "q3")] + [(None, *c, None) for c in children] + [("r2", *none, None)]
+    want += [(f"q{i}", *c, None) for i in range(9) for c in (children if i % 2 else [none])] + [("r1", *none, q) for q in ("q1", "q3")]
+    assert sorted(map(str, map(tuple, rows))) == sorted(map(str, want))
+    # The steps after the last child has been unfolded, down to the one that unfolds it.
+    last_steps = view._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert "Sort" not in last_steps and "Repartition" not in last_steps
+
+
 def test_release_arrays_match_brute_force(spark):
     projects, contracts, payments, po_lines, task_orders, quotes = _fanout_tables(spark)
     got = {r.req_nbr: r.asDict() for r in P.release_arrays(projects, po_lines, payments, task_orders, quotes).collect()}
